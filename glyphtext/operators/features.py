@@ -127,3 +127,27 @@ def nb_scale(present: DataFrame, ratios: DataFrame, id_col: str, max_terms: int
 
 def idf_value(n_docs: int, df: int) -> float:
     return math.log((1.0 + n_docs) / (1.0 + df)) + 1.0
+
+
+def known_words(tokens: DataFrame, tokens_col: str, min_count: int = 5) -> DataFrame:
+    """``(word, count)`` for words occurring at least ``min_count`` times over the corpus."""
+    return (tokens.select(F.explode(tokens_col).alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= min_count))
+
+
+def mean_embedding(tokens: DataFrame, vectors: DataFrame, id_col: str, tokens_col: str, dim: int) -> DataFrame:
+    """``(id, vector)``: mean of the vectors of known tokens, repeats counted; zeros if none.
+
+    Tokens are counted per document first, so a frequent word meets the vector
+    table once per document; unknown tokens stay out of the denominator.
+    """
+    counts = tokens.select(id_col, F.explode(tokens_col).alias("word")).groupBy(id_col, "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = counts.join(vectors.select("word", "vector"), "word")
+    sums = joined.groupBy(id_col).agg(
+        F.sum("n").alias("_n"),
+        *[F.sum(F.col("n") * F.get(F.col("vector"), d).cast("double")).alias(f"_s{d}") for d in range(dim)],
+    )
+    means = sums.select(id_col, F.array(*[F.col(f"_s{d}") / F.col("_n") for d in range(dim)]).alias("vector"))
+    zeros = F.array(*[F.lit(0.0) for _ in range(dim)])
+    return tokens.select(id_col).join(means, id_col, "left").select(id_col, F.coalesce("vector", zeros).alias("vector"))
