@@ -13,3 +13,11 @@ The package is organised by kind of work:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's own code inside the Python tasks that need it (Arrow
+# batch functions), so executors do not need the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
