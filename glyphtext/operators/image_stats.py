@@ -26,5 +26,8 @@ def pixel_stats(images: DataFrame, pixels_col: str = "pixels") -> DataFrame:
 
 
 def stats_values(images: DataFrame) -> tuple[float, float]:
+    """``(mean, std)`` as numbers; NaN for both when there are no images."""
     row = pixel_stats(images).first()
+    if row is None or row["mean"] is None:
+        return float("nan"), float("nan")
     return float(row["mean"]), float(row["std"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from glyphtext.functions import images as IM
 from glyphtext.operators import augment as AU
@@ -84,7 +85,9 @@ def epoch_batches_table(spark: SparkSession, root: str, epochs: int = 10, batch_
     shards = SP.epoch_batches(clean, "image_id", epochs, batch_size, seed)
     out_dir = out_dir or run_dir(spark, "epoch_batches")
     shards.write.mode("overwrite").partitionBy("epoch").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
+    # The schema is stated so that a run with no clean images reads back as an empty table.
+    fields = [f for f in shards.schema.fields if f.name != "epoch"] + [shards.schema["epoch"]]
+    back = spark.read.schema(StructType(fields)).parquet(out_dir)
     return back.select(F.col("epoch").cast("int"), "image_id", "batch", "position")
 
 
