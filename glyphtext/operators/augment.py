@@ -59,11 +59,14 @@ def augment(images: DataFrame, policy: str | Policy, mean: float, std: float, co
     pol = POLICIES[policy] if isinstance(policy, str) else policy
     rows = images.select("image_id", "label", "pixels", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
     iid, cp = F.col("image_id"), F.col("copy")
-    rows = rows.withColumn("px", IM.scale01(F.col("pixels")))
     if pol.shift_p > 0:
+        # Shifting the stored levels with a zero fill, then scaling, equals scaling then
+        # shifting; it also keeps the element lookups on a stored column.
         dx, dy = random_offsets(seed, iid, cp, pol.shift_p, pol.shift_max)
         rows = rows.withColumn("dx", dx).withColumn("dy", dy).withColumn(
-            "px", IM.shift(F.col("px"), side, side, F.col("dx"), F.col("dy"), F.lit(0.0)))
+            "px", IM.scale01(IM.shift(F.col("pixels"), side, side, F.col("dx"), F.col("dy"), F.lit(0))))
+    else:
+        rows = rows.withColumn("px", IM.scale01(F.col("pixels")))
     if pol.affine_p > 0:
         on = draw(seed, iid, cp, "affine") < pol.affine_p
         lo, hi = pol.scale_range

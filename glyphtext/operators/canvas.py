@@ -22,6 +22,7 @@ _GREY = ArrayType(ShortType())
 _SIZE = [StructField("height", IntegerType()), StructField("width", IntegerType())]
 _TRIAGE = StructType([StructField("status", StringType()), *_SIZE])
 _DECODED = StructType([StructField("status", StringType()), *_SIZE, StructField("grey", _GREY)])
+_PREPARED = StructType([StructField("status", StringType()), StructField("pixels", _GREY)])
 # A grey level below this counts as ink on a light canvas.
 INK_LEVEL = 245
 # Uploads whose ink covers less than this share of the canvas are blank.
@@ -69,6 +70,35 @@ def _crop_fit(grey: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series
     ])
 
 
+def is_blank(grey: np.ndarray) -> bool:
+    """The ink rule of :func:`ink` on a decoded image."""
+    return int((grey < INK_LEVEL).sum()) / grey.size < BLANK_SHARE
+
+
+@pandas_udf(_PREPARED)
+def _prepare(urls: pd.Series) -> pd.DataFrame:
+    out = []
+    for url in urls:
+        status, grey = decode_payload(url)
+        if grey is None:
+            out.append((status, None))
+        elif is_blank(grey):
+            out.append(("blank", None))
+        else:
+            out.append(("scored", _crop_fit_array(grey.astype(np.int16), SIDE).reshape(-1)))
+    return pd.DataFrame(out, columns=["status", "pixels"])
+
+
+def prepared(arrivals: DataFrame) -> DataFrame:
+    """``(upload_id, status, pixels)``: status empty, unreadable, blank or scored; 28x28 levels when scored.
+
+    Decoding, the ink check and the crop-fit run in one pass per upload, so only the
+    small 28x28 result leaves the task.
+    """
+    p = _prepare(F.col("data_url")).alias("p")
+    return arrivals.select("upload_id", p).select("upload_id", "p.status", "p.pixels")
+
+
 def triage(arrivals: DataFrame) -> DataFrame:
     """``(upload_id, status, height, width)``: empty, unreadable or readable with its size."""
     t = _triage(F.col("data_url")).alias("t")

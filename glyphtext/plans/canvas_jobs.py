@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphtext.functions import images as IM
 from glyphtext.operators import canvas as CV
+from glyphtext.operators import digit_model as DM
+from glyphtext.operators import ensemble as EN
+from glyphtext.operators import metrics as ME
+from glyphtext.plans import digit_models as DMP
 from glyphtext.session import read_table
 
 
@@ -39,3 +44,32 @@ def auto_invert_table(spark: SparkSession, root: str) -> DataFrame:
     grey = CV.grayscale(_arrivals(spark, root))
     inverted, pixels = CV.auto_invert(F.col("grey"))
     return grey.select("upload_id", inverted.alias("inverted"), pixels.alias("pixels"))
+
+
+def score_canvas(arrivals: DataFrame, model: DM.DigitModel) -> DataFrame:
+    """``(upload_id, status, label, confidence, top3)`` for first arrivals.
+
+    Status is empty or unreadable from the payload, blank when the drawing has almost
+    no ink, else scored: crop-fit to 28x28, auto-invert, standardise with the model's
+    saved mean and std, one view, softmax. The prepared 28x28 table is checkpointed so
+    that decoding runs once for both the scored and the unscored rows.
+    """
+    ready = CV.prepared(arrivals).checkpoint()
+    _, px01 = CV.auto_invert(F.col("pixels"))
+    std_px = IM.standardize(px01, model.mean, model.std)
+    scored = model.score_standardised(ready.where(F.col("status") == "scored")
+                                      .select("upload_id", "status", std_px.alias("std_pixels")))
+    results = scored.select(
+        "upload_id", "status", ME.argmax(F.col("probs")).alias("label"),
+        F.array_max(F.col("probs")).alias("confidence"), EN.top_k_array(F.col("probs"), 3).alias("top3"))
+    unscored = ready.where(F.col("status") != "scored").select(
+        "upload_id", "status", F.lit(None).cast("bigint").alias("label"), F.lit(None).cast("double").alias("confidence"),
+        F.lit(None).cast("array<bigint>").alias("top3"))
+    return results.unionByName(unscored)
+
+
+def score_canvas_batch_table(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Score every canvas upload with a saved digit model (fitted on ``root``'s digits when none is given)."""
+    if model_dir is None:
+        model_dir, _ = DMP.fit_and_save(spark, root, "base")
+    return score_canvas(_arrivals(spark, root), DM.DigitModel.load(spark, model_dir))
