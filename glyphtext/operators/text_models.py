@@ -8,11 +8,13 @@ summed loss, with a free (unpenalised) intercept.
 - Logistic regression runs on MLlib. MLlib minimises the mean loss plus
   ``regParam / 2`` times the squared norm, so ``regParam = 1 / (C n)`` gives the
   same optimum.
-- Smooth margin losses MLlib lacks (squared hinge, modified Huber) run a
-  full-batch L-BFGS: every objective evaluation is one Spark job in which each
-  task sums the loss and gradient of its rows with numpy and emits the nonzero
-  gradient entries; a shuffle on the weight index adds them up. Only the weight
-  vector, bounded by the vocabulary size, lives on the driver.
+- Smooth margin losses MLlib lacks (squared hinge, modified Huber), and sets
+  of models fitted together (the fold models of out-of-fold scoring), run a
+  batched full-batch L-BFGS: every objective evaluation is one Spark job in
+  which each task sums the loss and gradient of its rows for every member
+  model with numpy and emits the nonzero gradient entries; a shuffle on
+  ``(member, weight index)`` adds them up. Only the weight vectors, bounded by
+  members times vocabulary size, live on the driver.
 
 Scoring stays in the JVM: feature rows join the weight table (bounded by the
 vocabulary, so it is broadcast) and sum per document; a document without any
@@ -21,7 +23,7 @@ vocabulary term scores the intercept alone.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -33,13 +35,17 @@ from pyspark.sql import functions as F
 
 # ---- training rows ----------------------------------------------------------------------
 
-def sparse_rows(docs: DataFrame, long_features: DataFrame, id_col: str = "review_id",
+def sparse_rows(docs: DataFrame, long_features: DataFrame, id_col: str | list[str] = "review_id",
                 index_col: str = "term_id", value_col: str = "weight") -> DataFrame:
-    """``docs`` plus ``idx`` (ascending term ids) and ``val``; empty arrays for a document with no term."""
-    entries = long_features.groupBy(id_col).agg(
+    """``docs`` plus ``idx`` (ascending term ids) and ``val``; empty arrays for a document with no term.
+
+    ``id_col`` may be a list of key columns (a member and a document id).
+    """
+    keys = [id_col] if isinstance(id_col, str) else list(id_col)
+    entries = long_features.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col(index_col).cast("int").alias("i"),
                                              F.col(value_col).cast("double").alias("v")))).alias("_e"))
-    out = docs.join(entries, id_col, "left")
+    out = docs.join(entries, keys, "left")
     empty = F.array().cast("array<struct<i:int,v:double>>")
     e = F.coalesce(F.col("_e"), empty)
     return out.withColumn("idx", F.transform(e, lambda s: s["i"])).withColumn(
@@ -102,10 +108,12 @@ def fit_logistic(rows: DataFrame, size: int, c: float, label_col: str = "label",
                        "logistic", summary.totalIterations, float(summary.objectiveHistory[-1]))
 
 
-# ---- smooth margin losses by distributed L-BFGS -------------------------------------------
+# ---- batched distributed L-BFGS -----------------------------------------------------------
 
 def _loss_and_slope(kind: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per-row loss and its derivative in the signed margin ``z = y f(x)``."""
+    if kind == "logistic":
+        return np.logaddexp(0.0, -z), -0.5 * (1.0 - np.tanh(0.5 * z))
     gap = np.maximum(0.0, 1.0 - z)
     if kind == "squared_hinge":
         return gap * gap, -2.0 * gap
@@ -115,103 +123,182 @@ def _loss_and_slope(kind: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     raise ValueError(f"unknown loss {kind!r}")
 
 
-def _gradient_job(rows: DataFrame, kind: str, size: int, params: np.ndarray) -> tuple[float, np.ndarray]:
-    """Summed loss and its gradient in ``(w..., b)`` over all rows, one Spark job."""
+def _member_gradients(rows: DataFrame, kind: str, size: int,
+                      params: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray]]:
+    """Summed loss and gradient in ``(w..., b)`` of every member in ``params``: one Spark job for all.
+
+    Each task sums its rows per member with numpy and emits only nonzero
+    gradient entries; a shuffle on ``(member, index)`` adds the tasks up.
+    """
     sc = rows.sparkSession.sparkContext
     bc = sc.broadcast(params)
 
     def partial(batches):
-        p = bc.value
-        w, b = p[:size], p[size]
-        grad = np.zeros(size + 1)
-        total = 0.0
+        ps = bc.value
+        grads = {m: np.zeros(size + 1) for m in ps}
+        totals = {m: 0.0 for m in ps}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            lengths = pdf["idx"].map(len).to_numpy()
-            y = pdf["y"].to_numpy(dtype=np.float64)
-            rows_of = np.repeat(np.arange(len(pdf)), lengths)
-            if lengths.sum():
-                fi = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"]])
-                fv = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["val"]])
-            else:
-                fi, fv = np.zeros(0, np.int64), np.zeros(0)
-            f = np.bincount(rows_of, weights=w[fi] * fv, minlength=len(pdf)) + b
-            loss, slope = _loss_and_slope(kind, y * f)
-            coef = slope * y
-            total += float(loss.sum())
-            grad[:size] += np.bincount(fi, weights=coef[rows_of] * fv, minlength=size)
-            grad[size] += float(coef.sum())
-        nz = np.flatnonzero(grad)
-        yield pd.DataFrame({"k": np.append(nz, -1).astype("int32"), "g": np.append(grad[nz], total)})
-
-    parts = rows.mapInPandas(partial, "k int, g double").groupBy("k").agg(F.sum("g").alias("g")).collect()
+            for m, sub in pdf.groupby("member", sort=False):
+                if m not in ps:
+                    continue
+                w, b = ps[m][:size], ps[m][size]
+                lengths = sub["idx"].map(len).to_numpy()
+                y = sub["y"].to_numpy(dtype=np.float64)
+                rows_of = np.repeat(np.arange(len(sub)), lengths)
+                if lengths.sum():
+                    fi = np.concatenate([np.asarray(a, dtype=np.int64) for a in sub["idx"]])
+                    fv = np.concatenate([np.asarray(a, dtype=np.float64) for a in sub["val"]])
+                else:
+                    fi, fv = np.zeros(0, np.int64), np.zeros(0)
+                f = np.bincount(rows_of, weights=w[fi] * fv, minlength=len(sub)) + b
+                loss, slope = _loss_and_slope(kind, y * f)
+                coef = slope * y
+                totals[m] += float(loss.sum())
+                grads[m][:size] += np.bincount(fi, weights=coef[rows_of] * fv, minlength=size)
+                grads[m][size] += float(coef.sum())
+        for m, g in grads.items():
+            nz = np.flatnonzero(g)
+            yield pd.DataFrame({"member": np.full(len(nz) + 1, m, dtype="int32"),
+                                "k": np.append(nz, -1).astype("int32"), "g": np.append(g[nz], totals[m])})
+
+    summed = (rows.mapInPandas(partial, "member int, k int, g double")
+              .groupBy("member", "k").agg(F.sum("g").alias("g")).toPandas())
     bc.unpersist()
-    grad = np.zeros(size + 1)
-    loss = 0.0
-    for r in parts:
-        if r["k"] < 0:
-            loss = r["g"]
-        else:
-            grad[r["k"]] = r["g"]
-    return loss, grad
-
+    out = {}
+    for m in params:
+        part = summed[summed["member"] == m]
+        grad = np.zeros(size + 1)
+        inner = part[part["k"] >= 0]
+        grad[inner["k"].to_numpy()] = inner["g"].to_numpy()
+        loss = float(part.loc[part["k"] < 0, "g"].sum())
+        out[m] = (loss, grad)
+    return out
 
-def fit_margin_loss(rows: DataFrame, size: int, kind: str, c: float, label_col: str = "label",
-                    max_rounds: int = 200, rel_tol: float = 1e-6, memory: int = 10) -> LinearModel:
-    """Minimise ``0.5 |w|^2 + C * sum loss(y f(x))`` with labels 0/1 mapped to y = -1/+1.
 
-    Stops when the objective changes by less than ``rel_tol`` relative between
-    rounds, or after ``max_rounds`` rounds; the model reports both.
+@dataclass
+class _Search:
+    """One member's L-BFGS state."""
+
+    params: np.ndarray
+    value: float
+    grad: np.ndarray
+    s_hist: list = field(default_factory=list)
+    y_hist: list = field(default_factory=list)
+    rounds: int = 0
+    done: bool = False
+
+
+def _direction(st: _Search) -> tuple[np.ndarray, float]:
+    q = st.grad.copy()
+    alphas = []
+    for s, yv in zip(reversed(st.s_hist), reversed(st.y_hist)):
+        a = np.dot(s, q) / np.dot(yv, s)
+        alphas.append(a)
+        q -= a * yv
+    if st.y_hist:
+        q *= np.dot(st.s_hist[-1], st.y_hist[-1]) / np.dot(st.y_hist[-1], st.y_hist[-1])
+    else:
+        q /= max(np.linalg.norm(q), 1e-12)
+    for (s, yv), a in zip(zip(st.s_hist, st.y_hist), reversed(alphas)):
+        q += (a - np.dot(yv, q) / np.dot(yv, s)) * s
+    slope = -float(np.dot(st.grad, q))
+    if slope >= 0:
+        st.s_hist, st.y_hist = [], []
+        return -st.grad, -float(np.dot(st.grad, st.grad))
+    return -q, slope
+
+
+def fit_members(rows: DataFrame, size: int, kind: str, c: dict[int, float], label_col: str = "label",
+                member_col: str = "member", max_rounds: int = 200, rel_tol: float = 1e-6,
+                memory: int = 10) -> dict[int, LinearModel]:
+    """Fit one linear model per member: ``0.5 |w|^2 + C_m * sum loss(y f(x))`` over the member's rows.
+
+    ``rows`` hold ``member``, ``idx``, ``val`` and a 0/1 label (y = -1/+1); a
+    row belongs to every member it is repeated under. All members advance in
+    lockstep, so each objective evaluation is one pass over the data for all
+    of them. A member stops when its objective changes by less than
+    ``rel_tol`` relative between rounds, or after ``max_rounds`` rounds.
     """
-    train = rows.select("idx", "val", F.when(F.col(label_col) == 1, 1.0).otherwise(-1.0).alias("y"))
-    train = train.persist()
+    train = rows.select(F.col(member_col).cast("int").alias("member"), "idx", "val",
+                        F.when(F.col(label_col) == 1, 1.0).otherwise(-1.0).alias("y")).persist()
     penalised = np.ones(size + 1)
     penalised[size] = 0.0
 
-    def objective(p):
-        loss, grad = _gradient_job(train, kind, size, p)
-        return 0.5 * float(np.dot(penalised * p, p)) + c * loss, penalised * p + c * grad
-
-    params = np.zeros(size + 1)
-    value, grad = objective(params)
-    s_hist, y_hist = [], []
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        q = grad.copy()
-        alphas = []
-        for s, yv in zip(reversed(s_hist), reversed(y_hist)):
-            a = np.dot(s, q) / np.dot(yv, s)
-            alphas.append(a)
-            q -= a * yv
-        if y_hist:
-            q *= np.dot(s_hist[-1], y_hist[-1]) / np.dot(y_hist[-1], y_hist[-1])
-        else:
-            q /= max(np.linalg.norm(q), 1e-12)
-        for (s, yv), a in zip(zip(s_hist, y_hist), reversed(alphas)):
-            q += (a - np.dot(yv, q) / np.dot(yv, s)) * s
-        direction = -q
-        slope = float(np.dot(grad, direction))
-        if slope >= 0:
-            direction, slope = -grad, -float(np.dot(grad, grad))
-            s_hist, y_hist = [], []
-        step = 1.0
-        while True:
-            trial = params + step * direction
-            t_value, t_grad = objective(trial)
-            if t_value <= value + 1e-4 * step * slope or step < 1e-10:
-                break
-            step *= 0.5
-        s, yv = trial - params, t_grad - grad
-        if np.dot(s, yv) > 1e-12:
-            s_hist.append(s)
-            y_hist.append(yv)
-            if len(s_hist) > memory:
-                s_hist.pop(0)
-                y_hist.pop(0)
-        change = abs(value - t_value) / max(abs(value), 1e-12)
-        params, value, grad = trial, t_value, t_grad
-        if change < rel_tol:
-            break
+    def evaluate(points: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray]]:
+        res = _member_gradients(train, kind, size, points)
+        return {m: (0.5 * float(np.dot(penalised * p, p)) + c[m] * res[m][0], penalised * p + c[m] * res[m][1])
+                for m, p in points.items()}
+
+    start = evaluate({m: np.zeros(size + 1) for m in c})
+    states = {m: _Search(np.zeros(size + 1), v, g) for m, (v, g) in start.items()}
+    while any(not st.done for st in states.values()):
+        active = [m for m, st in states.items() if not st.done]
+        plan = {m: (*_direction(states[m]), 1.0) for m in active}
+        pending = dict(plan)
+        accepted = {}
+        while pending:
+            trials = {m: states[m].params + step * d for m, (d, _, step) in pending.items()}
+            results = evaluate(trials)
+            nxt = {}
+            for m, (d, slope, step) in pending.items():
+                value, grad = results[m]
+                if value <= states[m].value + 1e-4 * step * slope or step < 1e-10:
+                    accepted[m] = (trials[m], value, grad)
+                else:
+                    nxt[m] = (d, slope, step * 0.5)
+            pending = nxt
+        for m, (point, value, grad) in accepted.items():
+            st = states[m]
+            s, yv = point - st.params, grad - st.grad
+            if np.dot(s, yv) > 1e-12:
+                st.s_hist.append(s)
+                st.y_hist.append(yv)
+                if len(st.s_hist) > memory:
+                    st.s_hist.pop(0)
+                    st.y_hist.pop(0)
+            change = abs(st.value - value) / max(abs(st.value), 1e-12)
+            st.params, st.value, st.grad = point, value, grad
+            st.rounds += 1
+            st.done = change < rel_tol or st.rounds >= max_rounds
     train.unpersist()
-    return LinearModel(params[:size].copy(), float(params[size]), "margin", rounds, float(value))
+    link = "logistic" if kind == "logistic" else "margin"
+    return {m: LinearModel(st.params[:size].copy(), float(st.params[size]), link, st.rounds, float(st.value))
+            for m, st in states.items()}
+
+
+def fit_margin_loss(rows: DataFrame, size: int, kind: str, c: float, label_col: str = "label",
+                    max_rounds: int = 200, rel_tol: float = 1e-6) -> LinearModel:
+    """One model of :func:`fit_members` over all ``rows``."""
+    return fit_members(rows.withColumn("member", F.lit(0)), size, kind, {0: c}, label_col,
+                       max_rounds=max_rounds, rel_tol=rel_tol)[0]
+
+
+def score_members(models: dict[int, LinearModel], spark: SparkSession, targets: DataFrame,
+                  long_features: DataFrame, id_col: str = "review_id", index_col: str = "term_id",
+                  value_col: str = "weight", out_col: str = "score") -> DataFrame:
+    """``targets`` (``member``, id, ...) plus each member model's score of the row.
+
+    ``long_features`` may carry a ``member`` column (features that differ per
+    member) or not (shared features). The weight table holds at most members
+    times vocabulary rows.
+    """
+    parts = []
+    for m, model in models.items():
+        nz = np.flatnonzero(model.weights)
+        parts.append(pd.DataFrame({"member": np.full(len(nz), m, dtype="int32"), "term_id": nz.astype("int32"),
+                                   "w": model.weights[nz]}))
+    weights = spark.createDataFrame(pd.concat(parts, ignore_index=True), "member int, term_id int, w double")
+    bias = spark.createDataFrame(pd.DataFrame({"member": np.array(list(models), dtype="int32"),
+                                               "_b": [models[m].intercept for m in models]}), "member int, _b double")
+    keys = ["member", id_col] if "member" in long_features.columns else [id_col]
+    feats = long_features.select(*keys, F.col(index_col).cast("int").alias("term_id"),
+                                 F.col(value_col).cast("double").alias("x"))
+    if "member" not in keys:
+        feats = feats.join(targets.select("member", id_col).distinct(), id_col)
+    dots = feats.join(weights, ["member", "term_id"]).groupBy("member", id_col).agg(
+        F.sum(F.col("x") * F.col("w")).alias("_dot"))
+    m = F.coalesce(F.col("_dot"), F.lit(0.0)) + F.col("_b")
+    link = next(iter(models.values())).link
+    value = 1.0 / (1.0 + F.exp(-m)) if link == "logistic" else m
+    return (targets.join(dots, ["member", id_col], "left").join(F.broadcast(bias), "member")
+            .withColumn(out_col, value).drop("_dot", "_b"))

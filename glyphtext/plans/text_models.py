@@ -251,39 +251,83 @@ def _feature_tables(spark: SparkSession, docs: DataFrame, work_dir: str, familie
 
 
 _MODEL_FAMILY = {"word_lr": "word", "char_lr": "char", "word_svm": "word", "nbsvm": "presence"}
+_MODEL_FIT = {"word_lr": ("logistic", WORD_LR_C), "char_lr": ("logistic", CHAR_LR_C),
+              "word_svm": ("squared_hinge", WORD_SVM_C), "nbsvm": ("logistic", NBSVM_C)}
 
 
-def _fold_scores(spark: SparkSession, model: str, feats: dict, train: DataFrame, score_ids: DataFrame) -> DataFrame:
-    long_t, size, vocab = feats[_MODEL_FAMILY[model]]
-    if model == "word_lr":
-        return _fit_and_score(spark, "logistic", long_t, size, train, score_ids, WORD_LR_C)[0]
-    if model == "char_lr":
-        return _fit_and_score(spark, "logistic", long_t, size, train, score_ids, CHAR_LR_C)[0]
-    if model == "word_svm":
-        return _fit_and_score(spark, "squared_hinge", long_t, size, train, score_ids, WORD_SVM_C)[0]
-    nb = _nb_long(long_t, vocab, train).persist()
-    scored = _fit_and_score(spark, "logistic", nb, size, train, score_ids, NBSVM_C, "value")[0]
-    return scored
+def _each_member(members: DataFrame) -> F.Column:
+    """One output row per member id: the few fold models a shared row is repeated under."""
+    ids = sorted(r["member"] for r in members.select("member").collect())
+    return F.explode(F.array(*[F.lit(m).cast("int") for m in ids])).alias("member")
 
 
-def out_of_fold(spark: SparkSession, docs: DataFrame, work_dir: str, models: list[str], seed: int = 42,
+def _member_nb_long(present: DataFrame, train: DataFrame, members: DataFrame) -> DataFrame:
+    """``(member, review_id, term_id, value)``: presence scaled by each member's own log ratios.
+
+    Ratios count only the member's training rows (``train``: member, review_id,
+    label); a term none of them contains has ratio 0 and no row.
+    """
+    counts = present.join(train, "review_id").groupBy("member", "term_id").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    ratios = counts.select("member", "term_id", F.log((F.col("pos") + 1.0) / (F.col("neg") + 1.0)).alias("value"))
+    spread = present.select("review_id", "term_id", _each_member(members))
+    return spread.join(ratios, ["member", "term_id"]).where(F.col("value") != 0)
+
+
+def _fit_fold_members(spark: SparkSession, model: str, feats: dict, train: DataFrame, targets: DataFrame,
+                      members: DataFrame) -> DataFrame:
+    """Fit one ``model`` per member on its training rows in one batched fit; score its targets."""
+    kind, c = _MODEL_FIT[model]
+    long_t, size, _ = feats[_MODEL_FAMILY[model]]
+    ids = [r["member"] for r in members.select("member").collect()]
+    if model == "nbsvm":
+        long_t = _member_nb_long(long_t, train, members).persist()
+        rows = TM.sparse_rows(train, long_t, ["member", "review_id"], value_col="value")
+        value_col = "value"
+    else:
+        per_doc = TM.sparse_rows(train.select("review_id").distinct(), long_t)
+        rows = train.join(per_doc, "review_id")
+        value_col = "weight"
+    fitted = TM.fit_members(rows, size, kind, {m: c for m in ids})
+    return TM.score_members(fitted, spark, targets, long_t, value_col=value_col)
+
+
+def out_of_fold(spark: SparkSession, docs: DataFrame, work_dir: str, models: list[str], seeds: list[int] = (42,),
                 k: int = 5, feats: dict | None = None) -> DataFrame:
-    """``(model, fold, review_id, role, score)`` for one fold seed, resumable per (model, fold)."""
+    """``(seed, model, fold, review_id, role, score)``, resumable per (seed, model, fold).
+
+    All fold models of one model type (over every seed) are fitted together:
+    each optimisation round is one pass over the data for all of them.
+    """
     lab = _labelled_rows(docs)
-    folds = _landed(spark, SP.stratified_kfold(lab, "label", "review_id", k, seed), f"{work_dir}/folds")
+    fold_parts = [SP.stratified_kfold(lab, "label", "review_id", k, seed).select(
+        F.lit(seed).cast("int").alias("seed"), "review_id", "label", F.col("fold").cast("int").alias("fold"))
+        for seed in seeds]
+    folds = fold_parts[0]
+    for part in fold_parts[1:]:
+        folds = folds.unionByName(part)
+    folds = _landed(spark, folds, f"{work_dir}/folds")
     feats = feats or _feature_tables(spark, docs, work_dir, sorted({_MODEL_FAMILY[m] for m in models}))
-    tests = _test_ids(docs).withColumn("role", F.lit("test"))
+    tests = _test_ids(docs)
     for model in models:
-        for fold in range(k):
-            path = f"{work_dir}/scores/model={model}/fold={fold}"
-            if _read_or_none(spark, path) is not None:
-                continue
-            train = folds.where(F.col("fold") != fold).select("review_id", "label")
-            held = folds.where(F.col("fold") == fold).select("review_id", F.lit("labeled").alias("role"))
-            scored = _fold_scores(spark, model, feats, train, held.unionByName(tests))
-            scored.select("review_id", "role", "score").write.mode("overwrite").parquet(path)
-    scores = spark.read.parquet(f"{work_dir}/scores").where(F.col("model").isin(models))
-    return scores.select("model", F.col("fold").cast("int").alias("fold"), "review_id", "role", "score")
+        todo = [(i * k + fold, seed, fold) for i, seed in enumerate(seeds) for fold in range(k)
+                if _read_or_none(spark, f"{work_dir}/scores/seed={seed}/model={model}/fold={fold}") is None]
+        if not todo:
+            continue
+        members = spark.createDataFrame(todo, "member int, seed int, held int")
+        train = (folds.join(F.broadcast(members), "seed").where(F.col("fold") != F.col("held"))
+                 .select("member", "review_id", "label"))
+        held = (folds.join(F.broadcast(members), "seed").where(F.col("fold") == F.col("held"))
+                .select("member", "review_id", F.lit("labeled").alias("role")))
+        targets = held.unionByName(tests.select(_each_member(members), "review_id", F.lit("test").alias("role")))
+        scored = _fit_fold_members(spark, model, feats, train, targets, members).persist()
+        for member, seed, fold in todo:
+            (scored.where(F.col("member") == member).select("review_id", "role", "score")
+             .write.mode("overwrite").parquet(f"{work_dir}/scores/seed={seed}/model={model}/fold={fold}"))
+        scored.unpersist()
+    scores = spark.read.parquet(f"{work_dir}/scores").where(F.col("model").isin(list(models)))
+    return scores.select(F.col("seed").cast("int").alias("seed"), "model", F.col("fold").cast("int").alias("fold"),
+                         "review_id", "role", "score")
 
 
 def oof_predict_table(spark: SparkSession, root: str, work_dir: str | None = None, k: int = 5,
@@ -293,20 +337,13 @@ def oof_predict_table(spark: SparkSession, root: str, work_dir: str | None = Non
     Models: word LR, char LR, word squared-hinge SVM and NB-SVM, NB ratios refitted per fold.
     """
     work_dir = work_dir or run_dir(spark, "oof_predict")
-    return out_of_fold(spark, load_current(spark, root), work_dir, OOF_MODELS, seed, k)
+    return out_of_fold(spark, load_current(spark, root), work_dir, OOF_MODELS, [seed], k).drop("seed")
 
 
 def multiseed_oof_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Out-of-fold scoring of char LR, word SVM and NB-SVM for fold seeds 13, 42 and 2024 over shared features."""
     work_dir = work_dir or run_dir(spark, "multiseed_oof")
-    docs = load_current(spark, root)
-    feats = _feature_tables(spark, docs, work_dir, ["char", "presence", "word"])
-    out = None
-    for seed in MULTISEED_SEEDS:
-        part = out_of_fold(spark, docs, f"{work_dir}/seed={seed}", MULTISEED_MODELS, seed, 5, feats)
-        part = part.select(F.lit(seed).cast("int").alias("seed"), *part.columns)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return out_of_fold(spark, load_current(spark, root), work_dir, MULTISEED_MODELS, MULTISEED_SEEDS, 5)
 
 
 def oof_text_blend_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -318,7 +355,7 @@ def oof_text_blend_table(spark: SparkSession, root: str, work_dir: str | None =
     """
     work_dir = work_dir or run_dir(spark, "oof_text_blend")
     docs = load_current(spark, root)
-    scores = out_of_fold(spark, docs, work_dir, OOF_MODELS).persist()
+    scores = out_of_fold(spark, docs, work_dir, OOF_MODELS).drop("seed").persist()
     labels = _labelled_rows(docs)
     oof = scores.where(F.col("role") == "labeled").join(labels, "review_id")
     best = EN.blend_search(oof.select("model", "review_id", "score", "label"), OOF_MODELS, "review_id").collect()[0]
