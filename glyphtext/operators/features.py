@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -151,3 +154,49 @@ def mean_embedding(tokens: DataFrame, vectors: DataFrame, id_col: str, tokens_co
     means = sums.select(id_col, F.array(*[F.col(f"_s{d}") / F.col("_n") for d in range(dim)]).alias("vector"))
     zeros = F.array(*[F.lit(0.0) for _ in range(dim)])
     return tokens.select(id_col).join(means, id_col, "left").select(id_col, F.coalesce("vector", zeros).alias("vector"))
+
+
+def _sketch_lookup(sketch_bc):
+    """A pandas UDF: the count-min estimate of each row's term from its per-row cell indices."""
+
+    @F.pandas_udf("bigint")
+    def lookup(cells: pd.Series) -> pd.Series:
+        table = sketch_bc.value
+        if cells.empty:
+            return pd.Series([], dtype="int64")
+        idx = np.stack(cells.to_numpy()).astype(np.int64)
+        rows = np.arange(table.shape[0])[None, :]
+        return pd.Series(table[rows, idx].min(axis=1).astype(np.int64))
+
+    return lookup
+
+
+def frequent_terms(doc_terms: DataFrame, terms_col: str, n_docs: int, keep_share: float = 0.00075,
+                   must_share: float = 0.001, error_share: float = 0.00025, depth: int = 5,
+                   seed: int = 17) -> DataFrame:
+    """``(term, est_df)`` for every term in at least ``must_share * n_docs`` documents.
+
+    A count-min sketch of document frequency (``depth`` rows of ``e / error_share``
+    cells, a size fixed by the error, not by the data) is built with a map-side
+    combined aggregation of per-document distinct terms. The sketch never
+    underestimates, so every term it rates at least ``must_share * n_docs`` is a
+    candidate and no frequent term is missed. Only candidates are shuffled and
+    counted exactly, so the long tail of rare terms never crosses the network.
+    ``est_df`` is the exact count of each kept candidate; candidates are kept
+    from ``keep_share * n_docs`` documents up.
+    """
+    width = int(math.ceil(math.e / error_share))
+    pairs = doc_terms.select(F.explode(F.array_distinct(F.col(terms_col))).alias("term"))
+    cells = F.array(*[F.pmod(F.xxhash64(F.lit(seed + j), F.col("term")), F.lit(width)).cast("int")
+                      for j in range(depth)])
+    with_cells = pairs.select("term", cells.alias("cells"))
+    counts = (with_cells.select(F.posexplode("cells").alias("row", "cell"))
+              .groupBy("row", "cell").agg(F.count(F.lit(1)).alias("n")).toPandas())
+    table = np.zeros((depth, width), dtype=np.int64)
+    table[counts["row"].to_numpy(), counts["cell"].to_numpy()] = counts["n"].to_numpy()
+    spark = doc_terms.sparkSession
+    sketch = spark.sparkContext.broadcast(table)
+    estimate = _sketch_lookup(sketch)
+    candidates = with_cells.where(estimate(F.col("cells")) >= F.lit(must_share * n_docs)).select("term")
+    exact = candidates.groupBy("term").agg(F.count(F.lit(1)).alias("est_df"))
+    return exact.where(F.col("est_df") >= F.lit(keep_share * n_docs))

@@ -181,6 +181,17 @@ def vocabulary_table(spark: SparkSession, root: str, preset: VocabPreset = WORD_
     return fit_vocabulary(preset_counts(docs, preset), n_docs, preset)
 
 
+def approx_document_frequency_table(spark: SparkSession, root: str) -> DataFrame:
+    """Document frequency of the frequent word 1-2-grams of all current reviews, sketched then verified.
+
+    Every term in at least 0.1% of the documents appears; none under 0.05% does.
+    """
+    docs = cleaned(load_current(spark, root), "words")
+    n_docs = docs.count()
+    terms = docs.select(T.with_bigrams(T.word_tokens(F.col("clean"), T.WORD_TOKEN_RE)).alias("terms"))
+    return FE.frequent_terms(terms, "terms", n_docs)
+
+
 def tfidf_long(docs: DataFrame, preset: VocabPreset, fit_docs: DataFrame | None = None,
                id_col: str = "review_id") -> tuple[DataFrame, DataFrame]:
     """``(weights, vocabulary)``: TF-IDF of ``docs`` over a vocabulary fitted on ``fit_docs``."""
