@@ -375,3 +375,104 @@ def oof_text_blend_table(spark: SparkSession, root: str, work_dir: str | None =
                   f"{work_dir}/blend")
     write_single_csv(out, f"{work_dir}/submission", ["id"], bom=True)
     return out
+
+
+# ---- searched blends on a holdout and over seeds -------------------------------------------
+
+HOLDOUT_MODELS = ["word_lr", "char_lr", "word_svm", "nbsvm"]
+
+
+def holdout_searched_text_blend_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Four text models validated on a stratified 20% holdout, blend weights searched there, refitted, blended.
+
+    Vocabularies are fitted on all current reviews. Each model type fits two
+    members in one batched pass: one on the 80% part (scoring the holdout) and
+    one on every labelled review (scoring the test set). The weights with the
+    highest holdout AUC of the rank blend (steps of 0.05, ties to the smallest
+    weight vector) blend the refitted models' test ranks. Writes
+    ``<work_dir>/run_metrics`` (per-model holdout AUC, the weights and the
+    in-sample blend AUC) and ``<work_dir>/submission``.
+    """
+    work_dir = work_dir or run_dir(spark, "holdout_searched_text_blend")
+    docs = load_current(spark, root)
+    lab = _labelled_rows(docs)
+    split = _landed(spark, SP.stratified_holdout(lab, "label", "review_id", 0.2, 42)
+                    .select("review_id", "label", "split"), f"{work_dir}/split")
+    feats = _feature_tables(spark, docs, work_dir, sorted({_MODEL_FAMILY[m] for m in HOLDOUT_MODELS}))
+    members = spark.createDataFrame([(0,), (1,)], "member int")
+    train = (split.where(F.col("split") == "train").select(F.lit(0).alias("member"), "review_id", "label")
+             .unionByName(split.select(F.lit(1).alias("member"), "review_id", "label")))
+    targets = (split.where(F.col("split") == "valid").select(F.lit(0).alias("member"), "review_id",
+                                                             F.lit("labeled").alias("role"))
+               .unionByName(_test_ids(docs).select(F.lit(1).alias("member"), "review_id", F.lit("test").alias("role"))))
+    for model in HOLDOUT_MODELS:
+        path = f"{work_dir}/scores/model={model}"
+        if _read_or_none(spark, path) is None:
+            scored = _fit_fold_members(spark, model, feats, train, targets, members)
+            scored.select("review_id", "role", "score").write.mode("overwrite").parquet(path)
+    scores = spark.read.parquet(f"{work_dir}/scores").where(F.col("model").isin(HOLDOUT_MODELS)).persist()
+
+    held = scores.where(F.col("role") == "labeled").join(split.select("review_id", "label"), "review_id")
+    best = EN.blend_search(held.select("model", "review_id", "score", "label"), HOLDOUT_MODELS, "review_id").collect()[0]
+    weights = {m: best[f"w_{m}"] for m in HOLDOUT_MODELS}
+    per_model = ME.roc_auc(held, ["model"], "score", "label").collect()
+    metrics = [(f"holdout_auc_{r['model']}", r["auc"]) for r in sorted(per_model, key=lambda r: r["model"])]
+    metrics += [("holdout_auc_blend", best["auc"])] + [(f"weight_{m}", w) for m, w in weights.items()]
+    _write_metrics(spark, metrics, f"{work_dir}/run_metrics")
+
+    ranks = scaled_ranks(scores.where(F.col("role") == "test").select("model", "review_id", "score"), ["model"],
+                         "review_id")
+    blend = EN.rank_blend(ranks, EN.weight_table(spark, weights), "review_id")
+    out = _landed(spark, blend.select(F.col("review_id").alias("id"), F.col("blend").alias("sentiment")),
+                  f"{work_dir}/blend")
+    write_single_csv(out, f"{work_dir}/submission", ["id"], bom=True)
+    scores.unpersist()
+    return out
+
+
+def multiseed_oof_text_blend_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Nine-member rank blend of char LR, word SVM and NB-SVM out-of-fold scores over fold seeds 13, 42, 2024.
+
+    The weight search is staged: per seed a search over its three members'
+    out-of-fold ranks, then a search over the three seed blends (both in steps
+    of 0.05). Staging keeps the search at ``3 * 231 + 231`` candidates instead
+    of the ``C(28, 8)`` of one search over nine members. Each member's final
+    weight is its seed's weight times its own weight within the seed; the
+    blend sums those weights times the members' test ranks of fold-averaged
+    scores. Writes ``<work_dir>/run_metrics`` and ``<work_dir>/submission``.
+    """
+    work_dir = work_dir or run_dir(spark, "multiseed_oof_text_blend")
+    docs = load_current(spark, root)
+    scores = out_of_fold(spark, docs, work_dir, MULTISEED_MODELS, MULTISEED_SEEDS, 5).persist()
+    labels = _labelled_rows(docs)
+    oof = scores.where(F.col("role") == "labeled").join(labels, "review_id")
+    per_seed = EN.blend_search(oof.select("seed", "model", "review_id", "score", "label"), MULTISEED_MODELS,
+                               "review_id", group_cols=["seed"]).collect()
+    seed_w = {r["seed"]: {m: r[f"w_{m}"] for m in MULTISEED_MODELS} for r in per_seed}
+    inner = spark.createDataFrame([(s, m, float(w)) for s, ws in seed_w.items() for m, w in ws.items()],
+                                  "seed int, model string, weight double")
+    oof_ranks = scaled_ranks(oof.select("seed", "model", "review_id", "score"), ["seed", "model"], "review_id")
+    seed_blends = (oof_ranks.join(F.broadcast(inner), ["seed", "model"])
+                   .groupBy("seed", "review_id").agg(F.sum(F.col("weight") * F.col("rank")).alias("score"))
+                   .select(F.col("seed").cast("string").alias("model"), "review_id", "score")
+                   .join(labels, "review_id"))
+    seed_names = [str(s) for s in MULTISEED_SEEDS]
+    outer = EN.blend_search(seed_blends, seed_names, "review_id").collect()[0]
+    outer_w = {int(s): outer[f"w_{s}"] for s in seed_names}
+
+    metrics = [("search_method_staged", 1.0), ("oof_auc_blend", outer["auc"])]
+    metrics += [(f"seed_auc_{r['seed']}", r["auc"]) for r in per_seed]
+    metrics += [(f"weight_seed_{s}", w) for s, w in outer_w.items()]
+    metrics += [(f"weight_{m}_{s}", w) for s, ws in seed_w.items() for m, w in ws.items()]
+    _write_metrics(spark, metrics, f"{work_dir}/run_metrics")
+
+    member = F.concat_ws("@", "model", F.col("seed").cast("string"))
+    test = scores.where(F.col("role") == "test").select(member.alias("model"), "fold", "review_id", "score")
+    ranks = scaled_ranks(EN.fold_average(test, "review_id"), ["model"], "review_id")
+    final = {f"{m}@{s}": outer_w[s] * w for s, ws in seed_w.items() for m, w in ws.items()}
+    blend = EN.rank_blend(ranks, EN.weight_table(spark, final), "review_id")
+    out = _landed(spark, blend.select(F.col("review_id").alias("id"), F.col("blend").alias("sentiment")),
+                  f"{work_dir}/blend")
+    write_single_csv(out, f"{work_dir}/submission", ["id"], bom=True)
+    scores.unpersist()
+    return out
