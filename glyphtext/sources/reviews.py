@@ -23,11 +23,16 @@ REVIEW_SCHEMA = (
 _PRECEDENCE = ["received_at", "review", "title_id", "role", "sentiment", "written_at"]
 
 
-def current_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id: the latest version under the precedence rule."""
-    latest = F.max(F.struct(*[F.col(c) for c in _PRECEDENCE])).alias("v")
+def current_reviews(reviews: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per review_id: the latest version under the precedence rule.
+
+    ``carry`` names columns derived from the others (such as cleaned text) that
+    ride along with the winning row; they come last in the struct, so they
+    never change which row wins.
+    """
+    latest = F.max(F.struct(*[F.col(c) for c in [*_PRECEDENCE, *carry]])).alias("v")
     return reviews.groupBy("review_id").agg(latest).select(
-        "review_id", *[F.col(f"v.{c}").alias(c) for c in REVIEW_COLUMNS if c != "review_id"]
+        "review_id", *[F.col(f"v.{c}").alias(c) for c in [*REVIEW_COLUMNS, *carry] if c != "review_id"]
     )
 
 

@@ -30,14 +30,22 @@ def parse_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def epoch_records(log: DataFrame) -> DataFrame:
-    """One winning record per ``(run_id, stage, epoch)``."""
-    ok = parse_lines(log).where("valid").drop("valid")
-    keep = [c for c in ok.columns if c not in ("run_id", "stage", "epoch")]
+def latest_records(records: DataFrame) -> DataFrame:
+    """One winning record per ``(run_id, stage, epoch)`` among parsed valid lines or earlier winners.
+
+    The winner is a max over ``(logged_at, line, ...)``, so winners of separate
+    batches reduce again to the winner of their union.
+    """
+    keep = [c for c in records.columns if c not in ("run_id", "stage", "epoch")]
     win = F.max(F.struct(F.col("logged_at"), F.col("line"), *[F.col(c) for c in keep if c not in ("logged_at", "line")])).alias("w")
-    return ok.groupBy("run_id", "stage", "epoch").agg(win).select(
+    return records.groupBy("run_id", "stage", "epoch").agg(win).select(
         "run_id", "stage", "epoch", *[F.col(f"w.{c}").alias(c) for c in keep])
 
 
+def epoch_records(log: DataFrame) -> DataFrame:
+    """One winning record per ``(run_id, stage, epoch)``."""
+    return latest_records(parse_lines(log).where("valid").drop("valid"))
+
+
 def skipped_lines(log: DataFrame) -> int:
     return parse_lines(log).where(~F.col("valid")).count()
