@@ -1,11 +1,13 @@
-"""Streaming jobs over the input tables: review landing and best-epoch tracking."""
+"""Streaming jobs over the input tables: review landing, best-epoch tracking and canvas scoring."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glyphtext.plans import digit_models as DMP
 from glyphtext.session import run_dir
 from glyphtext.streaming.best_epoch import follow_epoch_log
+from glyphtext.streaming.canvas_scoring import score_canvas_stream
 from glyphtext.streaming.review_landing import land_review_stream
 
 
@@ -23,3 +25,16 @@ def stream_best_epoch_table(spark: SparkSession, root: str, table_dir: str | Non
     """Best epoch of each run and stage, kept current while following the training-log stream."""
     table_dir = table_dir or run_dir(spark, "stream_best_epoch")
     return follow_epoch_log(spark, _source(root, "epoch_log"), table_dir)
+
+
+def score_canvas_stream_table(spark: SparkSession, root: str, table_dir: str | None = None,
+                              model_dir: str | None = None) -> DataFrame:
+    """Status, label, confidence and top classes of every canvas upload, scored as the uploads arrive.
+
+    Uses the saved digit model at ``model_dir``; when none is given, the base
+    model is fitted on ``root``'s labelled digits first, as the batch job does.
+    """
+    table_dir = table_dir or run_dir(spark, "score_canvas_stream")
+    if model_dir is None:
+        model_dir, _ = DMP.fit_and_save(spark, root, "base")
+    return score_canvas_stream(spark, _source(root, "canvas_uploads"), table_dir, model_dir)

@@ -95,3 +95,72 @@ def test_canvas_scoring_statuses(spark, fitted, odd):
     tri = C.payload_triage_table(spark, odd).toPandas().set_index("upload_id").status
     for u, s in zip(out.upload_id, out.status):
         assert s == tri[u] or (tri[u] == "readable" and s in ("blank", "scored"))
+
+
+def _write_upload_file(spark, pdf, folder, name):
+    from glyphtext.streaming.canvas_scoring import UPLOAD_SCHEMA
+    tmp = os.path.join(folder, f"_{name}")
+    spark.createDataFrame(pdf, UPLOAD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(tmp, part), os.path.join(folder, f"{name}.parquet"))
+
+
+def _upload_files(spark, odd):
+    import pandas as pd
+    cols = ["upload_id", "session_id", "sent_at", "received_at", "data_url"]
+    rows = spark.read.parquet(os.path.join(odd, "canvas_uploads.parquet")).select(*cols).toPandas()
+    rows = rows.sort_values(["received_at", "upload_id"], na_position="first").reset_index(drop=True)
+    cut = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
+    thirds = [rows.iloc[a:b] for a, b in zip(cut, cut[1:])]
+    # A later resend of the first upload, and a copy of it that arrives in the last
+    # file but was received before every other copy (a late arrival).
+    first = rows.iloc[[0]].copy()
+    resend = first.assign(received_at=first.received_at + pd.Timedelta(hours=1), data_url="")
+    late = first.assign(received_at=first.received_at - pd.Timedelta(days=1), data_url=rows.data_url.iloc[-1])
+    files = [thirds[0], pd.concat([thirds[1], resend]), pd.concat([thirds[2], late])]
+    return files, pd.concat(files)
+
+
+def test_canvas_stream_equals_batch_scoring_across_restart(spark, fitted, odd, tmp_path):
+    from glyphtext.operators.canvas import first_arrivals
+    from glyphtext.plans.canvas_jobs import score_canvas
+    from glyphtext.streaming.canvas_scoring import UPLOAD_SCHEMA, score_canvas_stream
+    _, model, _, path, _ = fitted
+    files, union = _upload_files(spark, odd)
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    os.makedirs(src)
+    for i, pdf in enumerate(files[:2]):
+        _write_upload_file(spark, pdf, src, f"up{i}")
+    score_canvas_stream(spark, src, table, path)
+    _write_upload_file(spark, files[2], src, "up2")
+    resumed = score_canvas_stream(spark, src, table, path)
+    expected = score_canvas(first_arrivals(spark.createDataFrame(union, UPLOAD_SCHEMA)), model)
+    cols = ["upload_id", "status", "label", "confidence", "top3"]
+    got = resumed.select(*cols).orderBy("upload_id").toPandas()
+    want = expected.select(*cols).orderBy("upload_id").toPandas()
+    assert got.upload_id.is_unique and list(got.upload_id) == list(want.upload_id)
+    assert list(got.status) == list(want.status)
+    assert got.label.fillna(-1).tolist() == want.label.fillna(-1).tolist()
+    assert np.allclose(got.confidence.fillna(-1), want.confidence.fillna(-1))
+    assert [None if t is None else list(t) for t in got.top3] == [None if t is None else list(t) for t in want.top3]
+
+
+def test_canvas_stream_replay_of_uncommitted_batch_lands_once(spark, fitted, odd, tmp_path):
+    from glyphtext.streaming.canvas_scoring import score_canvas_stream
+    _, _, _, path, _ = fitted
+    files, _ = _upload_files(spark, odd)
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    os.makedirs(src)
+    for i, pdf in enumerate(files):
+        _write_upload_file(spark, pdf, src, f"up{i}")
+    before = score_canvas_stream(spark, src, table, path).toPandas().sort_values("upload_id")
+    commits = os.path.join(table, "_checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Simulate a stop after the last batch wrote its rows but before its commit.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    after = score_canvas_stream(spark, src, table, path).toPandas().sort_values("upload_id")
+    assert after.upload_id.is_unique
+    assert list(after.upload_id) == list(before.upload_id) and list(after.status) == list(before.status)
+    assert len([d for d in os.listdir(os.path.join(table, "rows")) if d.startswith("batch=")]) == len(files)
