@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "glyphtext") -> SparkSession:
@@ -30,19 +31,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write checkpoints, landed tables and exports under it, never under a
-    machine-local temporary folder. Raises when the session names none.
+    Jobs write checkpoints, landed tables and exports under it. A session whose
+    tasks all run in this process may leave it unset and gets a folder of its
+    own; on a cluster a missing setting is an error, because executors cannot
+    see each other's local folders.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="glyphtext-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
-    return f"{base.rstrip('/')}/glyphtext/{job}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/glyphtext/{job}/{uuid.uuid4().hex}"
+
+
+def land(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs a reread of files, never a
+    recomputation, and values such as generated row numbers stay as written.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str):
