@@ -91,7 +91,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation: array of (role, text, start), where ``start`` is where the raw content begins."""
-    pieces = F.slice(F.split(formatted, r"<\|turn\|>", -1), 2, 2**31 - 1)
+    pieces = F.filter(F.split(formatted, r"<\|turn\|>", -1), lambda p, i: i > 0)
     head = lambda p: F.substring_index(p, _TEXT, 1)
     body = lambda p: F.substr(p, F.length(head(p)) + len(_TEXT) + 1, F.length(p) - F.length(head(p)) - len(_TEXT) - len(_END))
     return let(pieces, lambda ps: let(running_starts(F.transform(ps, lambda p: F.length(p) + len(_TURN))), lambda starts: F.transform(

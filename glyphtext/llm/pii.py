@@ -94,25 +94,38 @@ def trusted_patterns(entities: DataFrame, texts: DataFrame, rounds: int = ROUNDS
     return trust.where((F.col("trust") >= LEAST_TRUST) & (F.col("support") >= LEAST_SUPPORT)).select("pattern")
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, ``spans`` (kind, start, end) by kind and then position."""
-    return _found(docs.select("doc_id", "text"), docs).select("doc_id", "spans")
-
-
-def _found(tagged: DataFrame, docs: DataFrame) -> DataFrame:
-    """``tagged`` (text and more) without text, with spans."""
-    slim = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    rows = land(tagged.select(
-        F.monotonically_increasing_id().alias("row"), *[c for c in tagged.columns if c != "text"],
-        F.transform(base_spans(F.col("text")), slim).alias("base"), _entities(F.col("text")).alias("entities")), "pii_spans")
+def _with_spans(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``rows`` (row, entities, base) with ``spans``; ``texts`` has all texts they come from."""
     entities = rows.select("row", F.explode("entities").alias("e")).select("row", "e.*")
-    patterns = land(trusted_patterns(entities, docs), "pii_trusted")
+    patterns = land(trusted_patterns(entities, texts), "pii_trusted")
     told = entities.where(~F.col("seed")).join(patterns, "pattern").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("told"))
     spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(F.concat("base", "told"))
-    return rows.join(told, "row", "left").withColumn("spans", spans).drop("row", "base", "entities", "told")
+    return rows.join(told, "row", "left").withColumn("spans", spans)
+
+
+def _located(docs: DataFrame) -> DataFrame:
+    slim = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+    return docs.withColumns({
+        "row": F.monotonically_increasing_id(), "base": F.transform(base_spans(F.col("text")), slim), "entities": _entities(F.col("text"))})
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, ``spans`` (kind, start, end) by kind and then position."""
+    rows = land(_located(docs.select("doc_id", "text")).drop("text"), "pii_spans")
+    return _with_spans(rows, docs).select("doc_id", "spans")
 
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with ``[KIND]`` in place of every span."""
     return replace_spans(text, by_position(spans, KINDS), lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+
+
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data replaced in ``text``; where there is an ``n_chars`` column, it follows."""
+    rows = land(_located(docs.select(F.struct("*").alias("doc"), "text")), "pii_documents")
+    found = _with_spans(rows.select("row", "base", "entities"), rows).where(F.size("spans") > 0).select("row", "spans")
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
+    shown = rows.select("row", "doc", "text").join(land(found, "pii_found"), "row", "left").select("doc", text.alias("text"), F.col("spans").isNotNull().alias("changed"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("changed"), F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))} if "n_chars" in docs.columns else {"text": F.col("text")}
+    return shown.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -98,7 +98,7 @@ def replace_spans(text: Column, spans: Column, mark: Callable[[Column], Column])
     """
 
     def rebuilt(chars: Column) -> Column:
-        covered = running(F.transform(spans, lambda s: s["end"]), F.lit(0), F.greatest)
+        covered = running(F.transform(spans, lambda s: s["end"]), F.lit(0), lambda a, b: F.greatest(a, b))
         part = lambda start, end: F.array_join(F.slice(chars, start + 1, F.greatest(end - start, F.lit(0))), "")
         marked = lambda upto: F.concat(
             F.array_join(F.transform(spans, lambda s, i: F.concat(
