@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from glyphtext.session import land
 
+EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every linked node: the root is the smallest node it can reach.
@@ -21,13 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both = lambda e: e.select(F.col("high").alias("node"), F.col("low").alias("other")).unionAll(e.select(F.col("low"), F.col("high")))
     current = land(edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "edges")
     sign = _signature(current)
+    # Rounds don't add edges, so the first count says how many tasks are worth starting.
+    kept = lambda df: land(df.coalesce(1 + sign[0] // EDGES_PER_TASK), "edges")
     while sign[0]:
-        smallest = land(both(current).groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least")), "least")
+        smallest = kept(both(current).groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least")))
         large = both(current).join(smallest, "node").where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), F.col("least").alias("low"))
-        large = land(large.distinct(), "edges")
-        smallest = land(large.groupBy("high").agg(F.min("low").alias("least")), "least")
+        large = kept(large.distinct())
+        smallest = kept(large.groupBy("high").agg(F.min("low").alias("least")))
         small = large.join(smallest, "high").where(F.col("low") != F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
-        current = land(small.unionAll(smallest.select("high", F.col("least").alias("low"))).distinct(), "edges")
+        current = kept(small.unionAll(smallest.select("high", F.col("least").alias("low"))).distinct())
         before, sign = sign, _signature(current)
         if sign == before:
             break

@@ -1,8 +1,8 @@
 """Find personal data by its form, and by the words that introduce it.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are recognised
-by form. They are also seeds: the two words before each seed form a lexical
-pattern ("call me"), and every other token with a digit that stands behind the
+by form. They are also seeds: the three words before each seed form a lexical
+pattern ("call me at"), and every other token with a digit that stands behind the
 same words is a possible identifier that no form describes (a member number, a
 plate). Patterns and tokens make a graph. A pattern is trusted as far as the
 tokens behind it are, counted against every place in the corpus where its words
@@ -54,7 +54,7 @@ def base_spans(text: Column) -> Column:
 
 
 def _entities(text: Column) -> Column:
-    """Every token with a digit and every seed, with the two words before it hashed as ``pattern``.
+    """Every token with a digit and every seed, with the three words before it hashed as ``pattern``.
 
     Seeds come first in the search, so a phone number is one entity, not three tokens.
     """
@@ -62,14 +62,14 @@ def _entities(text: Column) -> Column:
     seed = lambda s: F.exists(base_spans(s["value"]), lambda b: F.lit(True))
     return F.when(text.rlike("[0-9]") | text.contains("@"), F.transform(found, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(F.lower(s["value"])).alias("token"),
-        seed(s).alias("seed"), F.element_at(_word_pairs(F.concat(F.lit("- "), s["before"])), -1).alias("pattern"))))
+        seed(s).alias("seed"), F.element_at(_phrases(s["before"]), -1).alias("pattern"))))
 
 
-def _word_pairs(text: Column) -> Column:
-    """A hash of every two neighbouring words."""
+def _phrases(text: Column) -> Column:
+    """A hash of every three neighbouring words; one null where there are fewer."""
     hashes = F.transform(space_words(F.lower(text)), lambda w: F.xxhash64(w))
-    pairs = lambda h: F.when(F.size(h) > 1, F.transform(F.sequence(F.lit(0), F.size(h) - 2), lambda i: F.xxhash64(h[i], h[i + 1])))
-    return F.coalesce(let(hashes, pairs), F.array(F.lit(None).cast("long")))
+    phrases = lambda h: F.when(F.size(h) > 2, F.transform(F.sequence(F.lit(0), F.size(h) - 3), lambda i: F.xxhash64(h[i], h[i + 1], h[i + 2])))
+    return F.coalesce(let(hashes, phrases), F.array(F.lit(None).cast("long")))
 
 
 def trusted_patterns(entities: DataFrame, texts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -81,7 +81,7 @@ def trusted_patterns(entities: DataFrame, texts: DataFrame, rounds: int = ROUNDS
     seeded = land(edges.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SUPPORT).select("pattern"), "pii_patterns")
     if seeded.isEmpty():
         return seeded
-    places = texts.select(F.explode(_word_pairs(F.col("text"))).alias("pattern")).join(seeded, "pattern").groupBy("pattern").agg(F.count("*").alias("places"))
+    places = texts.select(F.explode(_phrases(F.col("text"))).alias("pattern")).join(seeded, "pattern").groupBy("pattern").agg(F.count("*").alias("places"))
     graph = land(edges.join(places, "pattern"), "pii_graph")
     scores = graph.select("token", F.col("seed").cast("double").alias("score")).groupBy("token").agg(F.max("score").alias("score"))
     for _ in range(rounds):

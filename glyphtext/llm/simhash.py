@@ -39,6 +39,7 @@ MOST_BITS = 4
 _SEED = 42
 _ODD = np.uint64(0x5555555555555555)
 _TILE = 2048
+PRINTS_PER_TASK = 100_000
 
 
 def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
@@ -170,11 +171,12 @@ def close_pairs(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
 def fingerprint_groups(rows: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """For every fingerprint of ``rows`` (doc_id, fingerprint): its ``root`` fingerprint and ``component_id``, the group's smallest doc_id."""
     prints = land(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    tasks = 1 + prints.count() // PRINTS_PER_TASK
     linked = connected_components(close_pairs(prints, most))
     rooted = prints.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    rooted = land(rooted, "fingerprint_roots")
-    named = land(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "fingerprint_components")
-    return land(rooted.join(named, "root").select("fingerprint", "root", "component_id"), "fingerprint_groups")
+    rooted = land(rooted.coalesce(tasks), "fingerprint_roots")
+    named = land(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).coalesce(tasks), "fingerprint_components")
+    return land(rooted.join(named, "root").select("fingerprint", "root", "component_id").coalesce(tasks), "fingerprint_groups")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
