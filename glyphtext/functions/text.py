@@ -34,14 +34,16 @@ WORD_TOKEN_RE = r"\b[a-zA-Z][a-zA-Z']+\b"
 def _decode_numeric_entities(t: Column) -> Column:
     pieces = F.split(t, NUMERIC_ENTITY_RE, -1)
     codes = F.regexp_extract_all(t, F.lit(NUMERIC_ENTITY_RE), 1)
-    chars = F.transform(
-        codes,
-        lambda g: F.decode(
-            F.unhex(F.lpad(F.when(F.lower(F.substring(g, 1, 1)) == "x", F.substring(g, 2, 8))
-                           .otherwise(F.conv(g, 10, 16)), 8, "0")),
-            "UTF-32",
-        ),
-    )
+
+    def char(code: Column) -> Column:
+        digits = F.when(F.lower(F.substring(code, 1, 1)) == "x", F.substring(code, 2, 8)).otherwise(F.conv(code, 10, 16))
+        point = F.lpad(F.upper(digits), 8, "0")
+        # Numbers that are no Unicode character stay as written; "&" waits for the last step.
+        no_char = (point > "0010FFFF") | point.between("0000D800", "0000DFFF")
+        return (F.when(no_char, F.concat(F.lit("&#"), code, F.lit(";"))).when(point == "00000026", "&amp;")
+                .otherwise(F.decode(F.unhex(point), "UTF-32")))
+
+    chars = F.transform(codes, char)
     joined = F.array_join(
         F.zip_with(pieces, F.concat(chars, F.array(F.lit(""))),
                    lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))),
@@ -57,9 +59,9 @@ def strip_html(c: Column) -> Column:
     becomes one space, and the common named entities plus all numeric
     entities are decoded (``&nbsp;`` to U+00A0).
     """
-    t = F.regexp_replace(c, COMMENT_RE, " ")
-    t = F.regexp_replace(t, SCRIPT_RE, " ")
-    t = F.regexp_replace(t, STYLE_RE, " ")
+    t = F.regexp_replace(c, COMMENT_RE, "")
+    t = F.regexp_replace(t, SCRIPT_RE, "")
+    t = F.regexp_replace(t, STYLE_RE, "")
     t = F.regexp_replace(t, TAG_RE, " ")
     for name, char in NAMED_ENTITIES:
         t = F.replace(t, F.lit(name), F.lit(char))
@@ -149,17 +151,19 @@ def _sql_str(s: str) -> str:
 
 
 def strip_html_sql(x: str) -> str:
-    t = f"regexp_replace({x}, {_sql_str(COMMENT_RE)}, ' ', 'g')"
-    t = f"regexp_replace({t}, {_sql_str(SCRIPT_RE)}, ' ', 'g')"
-    t = f"regexp_replace({t}, {_sql_str(STYLE_RE)}, ' ', 'g')"
+    t = f"regexp_replace({x}, {_sql_str(COMMENT_RE)}, '', 'g')"
+    t = f"regexp_replace({t}, {_sql_str(SCRIPT_RE)}, '', 'g')"
+    t = f"regexp_replace({t}, {_sql_str(STYLE_RE)}, '', 'g')"
     t = f"regexp_replace({t}, {_sql_str(TAG_RE)}, ' ', 'g')"
     for name, char in NAMED_ENTITIES:
         t = f"replace({t}, {_sql_str(name)}, {_sql_str(char)})"
     pat = _sql_str(NUMERIC_ENTITY_RE)
     code = ("CASE WHEN lower(g[1]) = 'x' THEN ('0x' || g[2:])::INTEGER ELSE g::INTEGER END")
+    char = (f"CASE WHEN {code} = 38 THEN '&amp;' WHEN {code} > 1114111 OR {code} BETWEEN 55296 AND 57343 THEN '&#' || g || ';' "
+            f"ELSE chr({code}) END")
     t = (
         f"(SELECT CASE WHEN s LIKE '%&#%' THEN array_to_string(list_transform(list_zip(string_split_regex(s, {pat}), "
-        f"list_append(list_transform(regexp_extract_all(s, {pat}, 1), lambda g: chr({code})), '')), "
+        f"list_append(list_transform(regexp_extract_all(s, {pat}, 1), lambda g: {char}), '')), "
         f"lambda z: z[1] || coalesce(z[2], '')), '') ELSE s END FROM (SELECT {t} AS s))"
     )
     return f"replace({t}, '&amp;', '&')"

@@ -59,10 +59,11 @@ def argmax(values: Column) -> Column:
 
 
 def softmax(values: Column) -> Column:
-    m = F.array_max(values)
-    ex = F.transform(values, lambda v: F.exp(v - m))
-    total = F.aggregate(ex, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(ex, lambda x: x / total)
+    # Each step is put into a one-entry array, so that it is computed once a row, not once an element.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    raised = once(F.array_max(values), lambda top: F.transform(values, lambda v: F.exp(v - top)))
+    share = lambda ex: once(F.aggregate(ex, F.lit(0.0), lambda a, x: a + x), lambda total: F.transform(ex, lambda x: x / total))
+    return once(raised, share)
 
 
 def accuracy(predicted: DataFrame, pred_col: str = "prediction", label_col: str = "label") -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glyphtext.operators import splits as SP
 from glyphtext.session import read_table, run_dir
 from glyphtext.sources.reviews import current_reviews, labelled_set
-from glyphtext.sources.review_table import merge_in_batches
+from glyphtext.sources.review_table import merge_reviews
 
 
 def labelled(spark: SparkSession, root: str) -> DataFrame:
@@ -26,8 +25,5 @@ def stratified_kfold_table(spark: SparkSession, root: str, k: int = 5, seed: int
 
 
 def upsert_reviews_table(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the review arrivals batch by batch (one batch per arrival month) into a keyed table."""
-    raw = read_table(spark, root, "reviews")
-    table_dir = table_dir or run_dir(spark, "upsert_reviews")
-    batches = raw.withColumn("batch", F.date_format("received_at", "yyyyMM").cast("long"))
-    return merge_in_batches(spark, batches, table_dir)
+    """Merge the review arrivals into a keyed table; a rerun with the same ``table_dir`` adds only what is new."""
+    return merge_reviews(spark, read_table(spark, root, "reviews"), table_dir or run_dir(spark, "upsert_reviews"))

@@ -11,7 +11,6 @@ they use a fresh folder under the shared ``spark.checkpoint.dir``. Passing the
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from glyphtext.operators import text_models as TM
 from glyphtext.operators.ranking import scaled_ranks
 from glyphtext.plans.review_text import (BASELINE_WORDS, BINARY_WORDS, CHAR_TFIDF, CHAR_TFIDF_220K, WORD_TFIDF,
                                          WORD_TFIDF_180K, VocabPreset, load_current, presence_long, tfidf_long)
-from glyphtext.session import run_dir
+from glyphtext.session import path_exists, run_dir
 from glyphtext.sources.reviews import labelled_set, test_set
 from glyphtext.sources.sinks import write_single_csv
 
@@ -42,10 +41,7 @@ FOLD_CHECK_BLEND = {"char_lr": 0.2, "word_svm": 0.4, "nbsvm": 0.4}
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else None
 
 
 def _landed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

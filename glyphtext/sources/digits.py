@@ -36,7 +36,7 @@ def valid_label(label: F.Column, n_classes: int = 10) -> F.Column:
 def pack_pixels(wide: DataFrame) -> DataFrame:
     """``(image_id, label, pixels)`` once per image_id; nulls and out-of-range values kept."""
     label = F.col("label") if "label" in wide.columns else F.lit(None).cast("bigint")
-    return wide.dropDuplicates(["image_id"]).select("image_id", label.alias("label"), packed(wide).alias("pixels"))
+    return wide.select("image_id", label.alias("label"), packed(wide).alias("pixels")).dropDuplicates(["image_id"])
 
 
 def clean_images(train_wide: DataFrame) -> DataFrame:

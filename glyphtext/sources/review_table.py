@@ -1,66 +1,37 @@
-"""A keyed review table maintained by merging arrival batches.
+"""A keyed review table maintained by merging arrivals.
 
-The table is log-structured: each merged batch lands once as its own
-partition ``batch=<id>`` (rewriting it on replay is idempotent), and the
-current table is the precedence rule of :func:`current_reviews` over all
-landed rows. Because that rule is a max, the result does not depend on batch
-boundaries, row order or replays. A compaction writes the current rows as one
-snapshot so reads stay cheap as batches accumulate.
+Every merge appends the arrivals that the table doesn't hold yet, and the
+current table is the precedence rule of :func:`current_reviews` over all landed
+rows. Because that rule is a max, the result does not depend on how arrivals
+were cut into batches, on their order or on replays, and a merge that stopped
+half-way is made good by running it again.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphtext.session import path_exists
 from glyphtext.sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, current_reviews
 
 
-def _landed_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    """Batch ids already landed, from the table's commit markers."""
-    marker_dir = f"{table_dir}/_commits"
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(marker_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return set()
-    return {int(s.getPath().getName()) for s in fs.listStatus(path)}
-
-
-def _mark(spark: SparkSession, table_dir: str, batch: int) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_commits/{batch}")
-    path.getFileSystem(conf).create(path, True).close()
-
-
-def land_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's rows (already reduced to one row per review) as partition ``batch_id``."""
-    reduced = current_reviews(batch.select(*REVIEW_COLUMNS))
-    reduced.write.mode("overwrite").parquet(os.path.join(table_dir, "rows", f"batch={batch_id}"))
-
-
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    rows = spark.read.schema(REVIEW_SCHEMA).parquet(f"{table_dir}/rows/*")
-    return current_reviews(rows)
+    """One current row per review of the table."""
+    return current_reviews(_landed(spark, table_dir))
+
 
+def _landed(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(REVIEW_SCHEMA).parquet(f"{table_dir}/rows")
 
-def merge_in_batches(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> DataFrame:
-    """Land every not-yet-landed batch (``batch`` column), then return the current table.
 
-    A rerun after a stop skips batches whose commit marker exists, so nothing
-    lands twice and nothing is lost.
-    """
-    done = _landed_batches(spark, table_dir)
-    ids = [r["batch"] for r in arrivals.select("batch").distinct().collect()]
-    staged = arrivals.repartition("batch").persist()
-    for b in sorted(ids):
-        if b in done:
-            continue
-        land_batch(staged.where(F.col("batch") == b), table_dir, b)
-        _mark(spark, table_dir, b)
-    staged.unpersist()
+def merge_reviews(spark: SparkSession, arrivals: DataFrame, table_dir: str) -> DataFrame:
+    """Land the newest version of each arriving review, unless it is there already; return the current table."""
+    rows = current_reviews(arrivals.select(*REVIEW_COLUMNS))
+    if path_exists(spark, f"{table_dir}/rows"):
+        digest = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0001")) for c in REVIEW_COLUMNS if c != "review_id"])
+        held = _landed(spark, table_dir).select(F.col("review_id").alias("held_id"), digest.alias("held_digest"))
+        same = F.col("review_id").eqNullSafe(F.col("held_id")) & (digest == F.col("held_digest"))
+        rows = rows.join(held, same, "left_anti")
+    rows.write.mode("append").parquet(f"{table_dir}/rows")
     return read_current(spark, table_dir)

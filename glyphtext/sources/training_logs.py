@@ -18,12 +18,14 @@ LINE_SCHEMA = "stage string, epoch string, train_loss double, train_acc double,
 def parse_lines(log: DataFrame) -> DataFrame:
     """All lines with parsed fields and ``valid`` (object with integer epoch and a stage)."""
     parsed = log.withColumn("j", F.from_json(F.col("line"), LINE_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}))
-    epoch_ok = F.col("j.epoch").rlike(r"^-?[0-9]+$")
+    # Only a bare number that fits an int is an epoch; a quoted one is text.
+    epoch = F.col("j.epoch").try_cast("int")
+    epoch_ok = F.col("j.epoch").rlike(r"^-?[0-9]+$") & epoch.isNotNull() & F.col("line").rlike(r'"epoch"\s*:\s*-?[0-9]')
     is_object = F.trim(F.col("line")).startswith("{") & F.trim(F.col("line")).endswith("}")
     return parsed.select(
         "run_id", "logged_at", "line",
         F.col("j.stage").alias("stage"),
-        F.when(epoch_ok, F.col("j.epoch").cast("int")).alias("epoch"),
+        F.when(epoch_ok, epoch).alias("epoch"),
         *[F.col(f"j.{m}").alias(m) for m in METRICS],
         *[F.col("line").rlike(f'"{m}"\\s*:').alias(f"has_{m}") for m in METRICS],
         (F.col("j").isNotNull() & is_object & F.col("j.stage").isNotNull() & epoch_ok).alias("valid"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from glyphtext.operators import canvas as CV
 from glyphtext.operators import digit_model as DM
 from glyphtext.plans.canvas_jobs import score_canvas
+from glyphtext.session import path_exists
 from glyphtext.streaming.files import parquet_stream, run_to_end
 
 UPLOAD_SCHEMA = "upload_id string, session_id string, sent_at timestamp, received_at timestamp, data_url string"
@@ -35,7 +36,7 @@ def _order(alias: str):
 
 
 def _earlier_landed(spark: SparkSession, rows_dir: str, batch_id: int) -> DataFrame | None:
-    if not os.path.isdir(rows_dir):
+    if not path_exists(spark, rows_dir):
         return None
     landed = spark.read.schema(f"{LANDED_SCHEMA}, batch bigint").option("basePath", rows_dir).parquet(rows_dir)
     return landed.where(F.col("batch") != batch_id).select("upload_id", *ARRIVAL_ORDER)
