@@ -14,11 +14,16 @@ import math
 import numpy as np
 import pandas as pd
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from glyphtext.operators.joins import join_bounded
+from glyphtext.operators.joins import BROADCAST_LIMIT_BYTES, join_bounded
+
+# Keys that each word is spread over where word vectors are too large to broadcast.
+WORD_PARTS = 32
 
 
 def term_counts(docs: DataFrame, id_col: str, terms) -> DataFrame:
@@ -138,21 +143,28 @@ def known_words(tokens: DataFrame, tokens_col: str, min_count: int = 5) -> DataF
             .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= min_count))
 
 
-def mean_embedding(tokens: DataFrame, vectors: DataFrame, id_col: str, tokens_col: str, dim: int) -> DataFrame:
+def mean_embedding(tokens: DataFrame, vectors: DataFrame, id_col: str, tokens_col: str, dim: int,
+                   max_words: int | None = None) -> DataFrame:
     """``(id, vector)``: mean of the vectors of known tokens, repeats counted; zeros if none.
 
     Tokens are counted per document first, so a frequent word meets the vector
-    table once per document; unknown tokens stay out of the denominator.
+    table once per document; unknown tokens stay out of the denominator. A
+    vector table of at most ``max_words`` rows is broadcast if that is small
+    enough. Otherwise every word is spread over ``WORD_PARTS`` keys, because the
+    commonest words occur in nearly all documents.
     """
     counts = tokens.select(id_col, F.explode(tokens_col).alias("word")).groupBy(id_col, "word").agg(
-        F.count(F.lit(1)).alias("n"))
-    joined = counts.join(vectors.select("word", "vector"), "word")
-    sums = joined.groupBy(id_col).agg(
-        F.sum("n").alias("_n"),
-        *[F.sum(F.col("n") * F.get(F.col("vector"), d).cast("double")).alias(f"_s{d}") for d in range(dim)],
-    )
-    means = sums.select(id_col, F.array(*[F.col(f"_s{d}") / F.col("_n") for d in range(dim)]).alias("vector"))
-    zeros = F.array(*[F.lit(0.0) for _ in range(dim)])
+        F.count(F.lit(1)).cast("double").alias("_n"))
+    known = vectors.select("word", array_to_vector("vector").alias("_vector"))
+    if max_words is not None and max_words * (8 * dim + 64) <= BROADCAST_LIMIT_BYTES:
+        joined = counts.join(F.broadcast(known), "word")
+    else:
+        parts = F.explode(F.sequence(F.lit(0), F.lit(WORD_PARTS - 1)))
+        spread = counts.withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(WORD_PARTS)).cast("int"))
+        joined = spread.join(known.withColumn("_part", parts), ["word", "_part"])
+    means = joined.groupBy(id_col).agg(Summarizer.mean(F.col("_vector"), F.col("_n")).alias("_mean"))
+    means = means.select(id_col, vector_to_array("_mean").alias("vector"))
+    zeros = F.array_repeat(F.lit(0.0), dim)
     return tokens.select(id_col).join(means, id_col, "left").select(id_col, F.coalesce("vector", zeros).alias("vector"))
 
 
