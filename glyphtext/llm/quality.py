@@ -26,6 +26,8 @@ from glyphtext.session import land
 
 #: At most about this many labelled rows are learned from, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
+#: Weights are fitted in hundreds of passes over these few rows, so they are read as few parts.
+TRAINING_PARTS = 4
 TREES, DEPTH = 12, 3
 PENALTY = 0.001
 _SEED = 7
@@ -101,7 +103,7 @@ def fit_rules(labelled: DataFrame) -> RuleModel:
     if not rules:
         return RuleModel((), 0.0)
     held = labelled.select(F.col("label").cast("double"), *[r.holds(F.col("stats")).cast("double").alias(f"r{i}") for i, r in enumerate(rules)])
-    held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(held)
+    held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(held.coalesce(TRAINING_PARTS))
     fitted = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=200).fit(held)
     weighted = [Rule(r.tests, float(w)) for r, w in zip(rules, fitted.coefficients) if w]
     return RuleModel(tuple(weighted), float(fitted.intercept))
