@@ -11,7 +11,7 @@ from glyphtext.operators import digit_model as DM
 from glyphtext.operators import ensemble as EN
 from glyphtext.operators import metrics as ME
 from glyphtext.plans import digit_models as DMP
-from glyphtext.session import read_table
+from glyphtext.session import land, read_table
 
 
 def _arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -19,8 +19,13 @@ def _arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_triage_table(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every upload's payload (empty, unreadable, readable) and its decoded size."""
-    return CV.triage(_arrivals(spark, root))
+    """Status of every upload's payload (empty, unreadable, readable) and its decoded size.
+
+    Uploads per status are written as ``payload_status_counts`` under the shared folder.
+    """
+    triaged = land(CV.triage(_arrivals(spark, root)), "payload_triage")
+    land(payload_status_counts(triaged), "payload_status_counts")
+    return triaged
 
 
 def payload_status_counts(triaged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from glyphtext.operators import augment as AU
 from glyphtext.operators import splits as SP
 from glyphtext.operators.warp import affine_warp
 from glyphtext.operators.image_stats import pixel_stats, stats_values
-from glyphtext.session import read_table, run_dir
+from glyphtext.session import land, read_table, run_dir
 from glyphtext.sources import digits as D
 from glyphtext.sources import extra_digits as X
 
@@ -96,7 +96,9 @@ def _extra(spark, root):
 
 
 def read_image_sources_table(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = X.read_image_sources(_extra(spark, root))
+    """Usable images of all extra sources; rejected rows per source are written as ``rejected_images`` under the shared folder."""
+    valid, rejected = X.read_image_sources(_extra(spark, root))
+    land(spark.createDataFrame(sorted(rejected.items()), "source string, rejected long"), "rejected_images")
     return valid
 
 
