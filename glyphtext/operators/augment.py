@@ -51,13 +51,13 @@ def random_offsets(seed: int, image_id, copy, p: float, max_shift: int = 2):
 
 
 def augment(images: DataFrame, policy: str | Policy, mean: float, std: float, copies: int = 1, seed: int = 42,
-            side: int = 28) -> DataFrame:
-    """``(image_id, copy, label, pixels)``: ``copies`` augmented, standardised copies per image.
+            side: int = 28, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(image_id, copy, label, pixels)`` and the columns ``keep``: ``copies`` augmented, standardised copies per image.
 
     Order: divide by 255, shift (zero fill), affine warp, noise, standardise.
     """
     pol = POLICIES[policy] if isinstance(policy, str) else policy
-    rows = images.select("image_id", "label", "pixels", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
+    rows = images.select("image_id", "label", "pixels", *keep, F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
     iid, cp = F.col("image_id"), F.col("copy")
     if pol.shift_p > 0:
         # Shifting the stored levels with a zero fill, then scaling, equals scaling then
@@ -81,4 +81,5 @@ def augment(images: DataFrame, policy: str | Policy, mean: float, std: float, co
         on = draw(seed, iid, cp, "noise") < pol.noise_p
         rows = rows.withColumn("px", F.when(on, IM.gaussian(F.col("px"), pol.sigma, seed, F.concat_ws(":", iid, cp), "noise"))
                                .otherwise(F.col("px")))
-    return rows.select("image_id", F.col("copy").cast("int"), "label", IM.standardize(F.col("px"), mean, std).alias("pixels"))
+    return rows.select("image_id", F.col("copy").cast("int"), "label", IM.standardize(F.col("px"), mean, std).alias("pixels"),
+                       *keep)

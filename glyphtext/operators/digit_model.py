@@ -15,7 +15,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassificationModel,
+                                       MultilayerPerceptronClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,27 +34,34 @@ N_CLASSES = 10
 FIVE_VIEWS = [(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1)]
 SEVEN_VIEWS = FIVE_VIEWS + [(1, 1), (-1, -1)]
 NINE_VIEWS = [(dx, dy) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+# Network classes that a saved model may hold, by the name stored with it.
+NETWORKS = {c.__name__: c for c in (MultilayerPerceptronClassificationModel, LogisticRegressionModel)}
 VIEW_SETS = {1: [(0, 0)], 5: FIVE_VIEWS, 7: SEVEN_VIEWS, 9: NINE_VIEWS}
 
 
 @dataclass(frozen=True)
 class TrainConfig:
-    """Network shape and schedule; ``iters_per_epoch`` optimiser steps run per epoch."""
+    """Network shape and schedule; ``iters_per_epoch`` optimiser steps run per epoch.
+
+    ``smoothing`` is the label smoothing: in each epoch that share of the images,
+    drawn afresh, trains on a uniformly drawn class, which gives the smoothed loss on average.
+    """
 
     hidden: tuple[int, ...] = (64,)
-    epochs: int = 3
+    epochs: int = 8
     iters_per_epoch: int = 12
     policy: str = "base"
     seed: int = 42
     solver: str = "l-bfgs"
     block_size: int = 128
+    smoothing: float = 0.0
 
 
 @dataclass
 class DigitModel:
     """A fitted network plus the pixel mean and std (0..1 scale) it expects."""
 
-    network: MultilayerPerceptronClassificationModel
+    network: MultilayerPerceptronClassificationModel | LogisticRegressionModel
     mean: float
     std: float
     params: dict = field(default_factory=dict)
@@ -76,14 +84,14 @@ class DigitModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.network.write().overwrite().save(f"{path}/network")
-        meta = {"mean": self.mean, "std": self.std, "params": self.params}
+        meta = {"network": type(self.network).__name__, "mean": self.mean, "std": self.std, "params": self.params}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DigitModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        network = MultilayerPerceptronClassificationModel.load(f"{path}/network")
+        network = NETWORKS[meta["network"]].load(f"{path}/network")
         return cls(network, float(meta["mean"]), float(meta["std"]), meta.get("params", {}))
 
 
@@ -103,17 +111,19 @@ def _measure(model: DigitModel, rows: DataFrame) -> tuple[float, float]:
 
 
 def train(train_images: DataFrame, valid_images: DataFrame | None, config: TrainConfig = TrainConfig(),
-          initial: DigitModel | None = None, stage: str = "train") -> tuple[DigitModel, list[dict]]:
+          initial: DigitModel | None = None, stage: str = "train",
+          stats: tuple[float, float] | None = None) -> tuple[DigitModel, list[dict]]:
     """Fit a 10-class network epoch by epoch; return the kept model and the epoch history.
 
     With validation images the kept model is the earliest epoch with the highest
     validation accuracy; without, the last epoch. ``initial`` continues an existing
-    network (fine-tuning) with its mean and std replaced by this data's statistics.
+    network (fine-tuning). ``stats`` is the pixel mean and std to train with, by default
+    those of the training images.
     """
     # Checkpoints cut the lineage back to the wide source table: every epoch re-reads
     # small, already-packed images, and a lost executor recomputes from the shared copy.
     train_images = train_images.select("image_id", "label", "pixels").checkpoint()
-    mean, std = stats_values(train_images)
+    mean, std = stats or stats_values(train_images)
     if mean != mean:
         raise ValueError("no clean labelled images to train on")
     layers = [SIDE * SIDE, *config.hidden, N_CLASSES]
@@ -127,9 +137,10 @@ def train(train_images: DataFrame, valid_images: DataFrame | None, config: Train
     for epoch in range(1, config.epochs + 1):
         aug = AU.augment(train_images, config.policy, mean, std, copies=1, seed=config.seed * 1000 + epoch)
         rows = aug.select("image_id", F.col("label").cast("double").alias("label"),
-                          F.col("pixels").alias("std_pixels")).checkpoint()
+                          F.col("pixels").alias("std_pixels"),
+                          smoothed_label(config.smoothing, config.seed, epoch).alias("target")).checkpoint()
         mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=config.iters_per_epoch, seed=config.seed + epoch,
-                                             blockSize=config.block_size, solver=config.solver, labelCol="label")
+                                             blockSize=config.block_size, solver=config.solver, labelCol="target")
         if weights is not None:
             mlp.setInitialWeights(weights)
         network = mlp.fit(rows.withColumn("features", array_to_vector("std_pixels")))
@@ -149,6 +160,31 @@ def train(train_images: DataFrame, valid_images: DataFrame | None, config: Train
     return best, history
 
 
+def smoothed_label(smoothing: float, seed: int, epoch: int) -> Column:
+    """The label, or with probability ``smoothing`` a class drawn uniformly for this image and epoch."""
+    image, time = F.col("image_id"), F.lit(epoch)
+    other = F.floor(AU.draw(seed, image, time, "other class") * N_CLASSES)
+    return F.when(AU.draw(seed, image, time, "smooth") < smoothing, other).otherwise(F.col("label")).cast("double")
+
+
+def train_weighted(images: DataFrame, stats: tuple[float, float], policy: str = "pseudo", copies: int = 8, steps: int = 60,
+                   seed: int = 31415) -> DigitModel:
+    """Fit one softmax layer to weighted images ``(image_id, label, pixels, weight)``.
+
+    Minimises the sum of weight times cross-entropy over the sum of weights, on
+    ``copies`` augmented copies of each image, so only the ratios of weights matter.
+    ``image_id`` must differ between images of different origin.
+    """
+    mean, std = stats
+    # The solver starts from class totals that depend on the scale of the weights, so the largest weight is made 1.
+    largest = images.agg(F.max("weight")).first()[0]
+    rows = AU.augment(images, policy, mean, std, copies, seed, keep=("weight",)).select(
+        F.col("label").cast("double").alias("label"), (F.col("weight") / largest).alias("weight"),
+        array_to_vector("pixels").alias("features")).checkpoint()
+    network = LogisticRegression(family="multinomial", weightCol="weight", standardization=False, maxIter=steps).fit(rows)
+    return DigitModel(network, mean, std, {"policy": policy, "seed": seed, "copies": copies, "steps": steps})
+
+
 def shifted_views(images: DataFrame, model: DigitModel, views: list[tuple[int, int]], fill: str = "black") -> DataFrame:
     """``(image_id, view, std_pixels)`` per view: shifted with black before standardising, or mean grey after."""
     table = F.array(*[F.struct(F.lit(i).alias("view"), F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))

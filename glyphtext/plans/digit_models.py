@@ -19,11 +19,12 @@ from glyphtext.sources import digits as D
 
 HISTORY_SCHEMA = ("stage string, epoch int, train_loss double, train_acc double, val_loss double, "
                   "val_acc double, is_best boolean")
+HISTORY_COLUMNS = [field.split()[0] for field in HISTORY_SCHEMA.split(", ")]
 
 # Presets of the two network families: a base network and a wider one trained longer.
 PRESETS = {
-    "base": DM.TrainConfig(hidden=(64,), epochs=3, iters_per_epoch=12, policy="base", seed=42),
-    "wide": DM.TrainConfig(hidden=(128,), epochs=3, iters_per_epoch=12, policy="wide", seed=2027),
+    "base": DM.TrainConfig(hidden=(64,), epochs=8, iters_per_epoch=12, policy="base", seed=42),
+    "wide": DM.TrainConfig(hidden=(128,), epochs=10, iters_per_epoch=12, policy="wide", seed=2027),
 }
 
 
@@ -32,6 +33,11 @@ def holdout_split(clean: DataFrame, fraction: float = 0.1, seed: int = 42) -> tu
     return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "valid").drop("split")
 
 
+def history_rows(spark: SparkSession, history: list[dict]) -> DataFrame:
+    """One row per stage and epoch of a training history."""
+    return spark.createDataFrame([tuple(h[c] for c in HISTORY_COLUMNS) for h in history], HISTORY_SCHEMA)
+
+
 def fit_and_save(spark: SparkSession, root: str, preset: str = "base", holdout: bool = True,
                  model_dir: str | None = None) -> tuple[str, list[dict]]:
     """Train on the clean labelled images, save the kept model and return its folder and history."""
@@ -56,9 +62,7 @@ def _model(spark: SparkSession, root: str, model_dir: str | None, preset: str =
 def image_classifier_table(spark: SparkSession, root: str, preset: str = "base", holdout: bool = True) -> DataFrame:
     """Epoch history of one training run; the kept model is saved under the shared folder."""
     model_dir, history = fit_and_save(spark, root, preset, holdout)
-    rows = [(h["stage"], h["epoch"], h["train_loss"], h["train_acc"], h["val_loss"], h["val_acc"], h["is_best"])
-            for h in history]
-    return spark.createDataFrame(rows, HISTORY_SCHEMA)
+    return history_rows(spark, history)
 
 
 def model_roundtrip_table(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
