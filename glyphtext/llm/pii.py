@@ -1,10 +1,10 @@
 """Find personal data by its form, and by the words that introduce it.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are recognised
-by form. They are also seeds: the three words before each seed form a lexical
-pattern ("call me at"), and every other token with a digit that stands behind the
-same words is a possible identifier that no form describes (a member number, a
-plate). Patterns and tokens make a graph. A pattern is trusted as far as the
+by form. They are also seeds: the last word, two words and three words before each
+seed form lexical patterns ("at", "me at", "call me at"), and every other token with
+a digit that stands behind the same words is a possible identifier that no form
+describes (a member number, a plate). Patterns and tokens make a graph. A pattern is trusted as far as the
 tokens behind it are, counted against every place in the corpus where its words
 occur at all; a token is trusted as far as the patterns before it are. After a
 few rounds, tokens behind trusted patterns are added as ``context`` spans. Spans
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphtext.llm.spans import SPAN_TYPE, by_position, find_spans, let, replace_spans, space_words
+from glyphtext.llm.spans import SPAN_TYPE, by_position, find_spans, let, replace_spans, running_starts, space_words
 from glyphtext.session import land
 
 # Possessive repeats and the look-behinds keep the search linear on long runs of
@@ -32,6 +32,8 @@ KINDS = [*BASE_KINDS, "context"]
 _TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 ROUNDS = 3
+#: Patterns have from one to this many words.
+MOST_WORDS = 3
 #: A pattern needs this many different trusted tokens, and this share of all places where its words occur.
 LEAST_SUPPORT = 3
 LEAST_TRUST = 0.5
@@ -54,43 +56,71 @@ def base_spans(text: Column) -> Column:
 
 
 def _entities(text: Column) -> Column:
-    """Every token with a digit and every seed, with the three words before it hashed as ``pattern``.
+    """Every token with a digit and every seed, with hashes of the one, two and three words before it as ``patterns``.
 
     Seeds come first in the search, so a phone number is one entity, not three tokens.
+    Words of earlier entities count. Of a word that an entity begins inside, the part before it is a word.
     """
     found = find_spans(text, "context", f"{EMAIL}|{IP}|{PHONE}|[0-9](?:[\\x20-]?[0-9]){{12,}}+|{_TOKEN}")
     seed = lambda s: F.exists(base_spans(s["value"]), lambda b: F.lit(True))
-    return F.when(text.rlike("[0-9]") | text.contains("@"), F.transform(found, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(F.lower(s["value"])).alias("token"),
-        seed(s).alias("seed"), F.element_at(_phrases(s["before"]), -1).alias("pattern"))))
+    count = lambda t: F.size(space_words(t))
+    # Entities end in a character that isn't white space, so what follows directly goes on with the same word.
+    goes_on = lambda s: ((s["start"] > F.length(s["before"])) & s["before"].rlike(r"^[^\x20\x09-\x0D]")).cast("int")
+    inside = lambda s: F.when(s["before"] == "", s["start"] > 0).otherwise(s["before"].rlike(r"[^\x20\x09-\x0D]\z")).cast("int")
+
+    def placed(spans: Column, hashes: Column) -> Column:
+        begun = F.transform(spans, lambda s: count(s["before"]) - goes_on(s) + count(s["value"]) - inside(s))
+
+        def entity(s: Column, before: Column) -> Column:
+            whole = before + count(s["before"]) - goes_on(s) - inside(s)
+            part = F.when((inside(s) == 1) & (s["before"] != ""), F.array(F.xxhash64(F.element_at(space_words(F.lower(s["before"])), -1)))).otherwise(F.array().cast("array<bigint>"))
+            first = F.greatest(whole - MOST_WORDS, F.lit(0))
+            return F.struct(
+                s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(F.lower(s["value"])).alias("token"), seed(s).alias("seed"),
+                let(F.concat(F.slice(hashes, first + 1, whole - first), part), lambda h: _phrases_to(h, F.size(h))).alias("patterns"))
+
+        return let(running_starts(begun), lambda before: F.transform(spans, lambda s, i: entity(s, before[i])))
+
+    return F.when(text.rlike("[0-9]") | text.contains("@"), let(found, lambda spans: let(_word_hashes(text), lambda hashes: placed(spans, hashes))))
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(space_words(F.lower(text)), lambda w: F.xxhash64(w))
+
+
+def _phrases_to(hashes: Column, end: Column) -> Column:
+    """(words, pattern) of the phrases of one to three words that end with the word number ``end``, counted from one."""
+    phrase = lambda n: F.struct(F.lit(n).alias("words"), F.xxhash64(*[F.get(hashes, end - n + i) for i in range(n)]).alias("pattern"))
+    return F.slice(F.array(*[phrase(n) for n in range(1, MOST_WORDS + 1)]), F.lit(1), F.least(end, F.lit(MOST_WORDS)))
 
 
 def _phrases(text: Column) -> Column:
-    """A hash of every three neighbouring words; one null where there are fewer."""
-    hashes = F.transform(space_words(F.lower(text)), lambda w: F.xxhash64(w))
-    phrases = lambda h: F.when(F.size(h) > 2, F.transform(F.sequence(F.lit(0), F.size(h) - 3), lambda i: F.xxhash64(h[i], h[i + 1], h[i + 2])))
-    return F.coalesce(let(hashes, phrases), F.array(F.lit(None).cast("long")))
+    """(words, pattern) of every phrase of one to three neighbouring words."""
+    ends = lambda h: F.when(F.size(h) > 0, F.flatten(F.transform(F.sequence(F.lit(1), F.size(h)), lambda end: _phrases_to(h, end))))
+    return let(_word_hashes(text), ends)
 
 
 def trusted_patterns(entities: DataFrame, texts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Patterns that introduce personal data, from rows of (pattern, token, seed) and all ``text``.
+    """Patterns that introduce personal data, from rows of (patterns, token, seed) and all ``text``.
 
-    The pattern-token graph holds one edge for each different pair, with its count.
+    The pattern-token graph holds one edge for each different pair, with its count. Patterns of one length are
+    averaged for a token, and the length that trusts it most counts: short patterns are common and would outvote long ones.
     """
-    edges = entities.where(F.col("pattern").isNotNull()).groupBy("pattern", "token").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
+    edges = entities.select("token", "seed", F.inline("patterns")).groupBy("words", "pattern", "token").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
     seeded = land(edges.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SUPPORT).select("pattern"), "pii_patterns")
     if seeded.isEmpty():
         return seeded
-    places = texts.select(F.explode(_phrases(F.col("text"))).alias("pattern")).join(seeded, "pattern").groupBy("pattern").agg(F.count("*").alias("places"))
-    graph = land(edges.join(places, "pattern"), "pii_graph")
+    places = texts.select(F.inline(_phrases(F.col("text")))).join(seeded, "pattern").groupBy("pattern").agg(F.count("*").alias("places"))
+    # A phrase whose last word is always joined to what it introduces has no place of its own.
+    graph = land(edges.join(seeded.join(places, "pattern", "left"), "pattern"), "pii_graph")
     scores = graph.select("token", F.col("seed").cast("double").alias("score")).groupBy("token").agg(F.max("score").alias("score"))
     for _ in range(rounds):
         trust = graph.join(scores, "token").groupBy("pattern").agg(
-            (F.sum(F.col("n") * F.col("score")) / F.max(F.greatest("places", F.lit(1)))).alias("trust"),
+            (F.sum(F.col("n") * F.col("score")) / F.greatest(F.max("places"), F.sum("n"))).alias("trust"),
             F.sum((F.col("score") >= LEAST_TRUST).cast("int")).alias("support"))
         trust = land(trust, "pii_trust")
-        scores = land(graph.join(trust, "pattern").groupBy("token").agg(
-            F.greatest(F.max(F.col("seed").cast("double")), F.least(F.avg("trust"), F.lit(1.0))).alias("score")), "pii_scores")
+        by_length = graph.join(trust, "pattern").groupBy("token", "words").agg(F.max(F.col("seed").cast("double")).alias("seed"), F.avg("trust").alias("trust"))
+        scores = land(by_length.groupBy("token").agg(F.greatest(F.max("seed"), F.max("trust")).alias("score")), "pii_scores")
     return trust.where((F.col("trust") >= LEAST_TRUST) & (F.col("support") >= LEAST_SUPPORT)).select("pattern")
 
 
@@ -98,8 +128,8 @@ def _with_spans(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """``rows`` (row, entities, base) with ``spans``; ``texts`` has all texts they come from."""
     entities = rows.select("row", F.explode("entities").alias("e")).select("row", "e.*")
     patterns = land(trusted_patterns(entities, texts), "pii_trusted")
-    told = entities.where(~F.col("seed")).join(patterns, "pattern").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("told"))
+    told = entities.where(~F.col("seed")).select("row", "start", "end", F.inline("patterns")).join(patterns, "pattern").groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("told"))
     spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(F.concat("base", "told"))
     return rows.join(told, "row", "left").withColumn("spans", spans)
 

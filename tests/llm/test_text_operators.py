@@ -57,6 +57,23 @@ def test_personal_data_by_form_and_by_introduction(spark):
     assert clean == {0: ("write to me at [EMAIL] now", 26), 8: ("room 12 is free", 15), 9: (None, 0)}
 
 
+def test_short_introductions_and_those_after_numbers_count(spark):
+    known = [(i, f"{'member no.' if i % 2 else '+1 (200) 555-0100 member no.'} ann{i}@example.com", "a") for i in range(6)]
+    more = [(7, "member no. 4471-AB", "a"), (8, "phone +1 (200) 555-0101 member no. 4472-AB", "a"), (9, "room 12", "a"), (10, "4473-AB", "a")]
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_personal_data(docs(spark, *known, *more)).collect()}
+    assert spans[7] == [("context", 11, 18)] and spans[8] == [("phone", 6, 23), ("context", 35, 42)] and spans[9] == spans[10] == []
+
+
+def test_patterns_are_the_words_before(spark):
+    text = "a@b.co,c@d.eu see 12 (x@y.org) +1 (200) 555-0100+1 (200) 555-0101 no 7"
+    before = [[], [","], ["a@b.co,c@d.eu", "see"], ["see", "12", "("], ["see", "12", "(x@y.org)"], ["(200)", "555-0101", "no"]]
+    row = spark.createDataFrame([(text,)], "text string").select(pii._entities(F.col("text")).alias("e")).first()
+    hashed = lambda words: spark.range(1).select(F.xxhash64(*[F.xxhash64(F.lit(w)) for w in words])).first()[0]
+    got = {text[e.start:e.end]: [p.pattern for p in e.patterns] for e in row.e}
+    for value, words in zip(["a@b.co", "c@d.eu", "12", "x@y.org", "+1 (200) 555-0100", "7"], before):
+        assert got[value] == [hashed(words[-n:]) for n in range(1, len(words) + 1)], value
+
+
 def test_leaks_at_the_threshold(spark):
     words = [f"w{i}" for i in range(54)]
     item, others = " ".join(words), " ".join(f"x{i}" for i in range(3000))
