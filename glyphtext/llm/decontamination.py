@@ -11,7 +11,8 @@ Candidates are then checked on the shingle texts themselves.
 Words are runs of letters, digits and marks in lower case, so line breaks,
 case and punctuation don't hide a leak. A text of fewer than five words is one
 shingle. Texts without words leak nothing. Items with the same shingles are one
-item, named by the smallest ``item_id``. Rows that repeat a ``doc_id`` are
+item, named by the smallest ``item_id``; different items may share an id or have
+none, and each is searched for and reported on its own. Rows that repeat a ``doc_id`` are
 searched one by one and reported once per item, with the largest containment.
 """
 
@@ -51,22 +52,22 @@ def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
 
 
 def item_signatures(items: DataFrame, threshold: float = THRESHOLD, size: int = SHINGLE_WORDS) -> DataFrame:
-    """The looked-up sample of every distinct item: item_id, hash, and the ``needed`` number of hits.
+    """The looked-up sample of every distinct item: item, hash, and the ``needed`` number of hits.
 
-    ``items`` has item_id and hashes. Shingles that many items share come last in
+    ``items`` has item, a key that no two items share, and hashes. Shingles that many items share come last in
     the order, so a phrase common to all items makes no candidates while an item
     has others.
     """
-    hashes = items.select("item_id", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    hashes = items.select("item", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
     shared = hashes.groupBy("hash").agg(F.count("*").alias("shared_by"))
     most_missing = lambda n: F.floor(n * F.lit(1 - threshold) + 1e-9)
     class_top = F.pow(F.lit(2.0), F.floor(F.log2("n")) + 1)
-    order = Window.partitionBy("item_id").orderBy("shared_by", "hash")
+    order = Window.partitionBy("item").orderBy("shared_by", "hash")
     return (
         hashes.join(shared, "hash").withColumn("place", F.row_number().over(order))
         .withColumn("sample", F.least(F.col("n"), 2 * most_missing(class_top) + 1))
         .where(F.col("place") <= F.col("sample"))
-        .select("item_id", "hash", (F.col("sample") - most_missing(F.col("n"))).alias("needed"))
+        .select("item", "hash", (F.col("sample") - most_missing(F.col("n"))).alias("needed"))
     )
 
 
@@ -78,20 +79,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
     if not 0 < threshold <= 1:
         raise ValueError("the threshold lies above 0 and is at most 1")
     items = land(
-        benchmark.select("item_id", F.array_sort(shingles(F.col("text"), size)).alias("shingles"), F.array_distinct(shingle_hashes(F.col("text"), size)).alias("hashes"))
-        .where(F.size("shingles") > 0).groupBy("shingles", "hashes").agg(F.min("item_id").alias("item_id")), "leak_items")
+        benchmark.select("item_id", F.array_sort(shingles(F.col("text"), size)).alias("shingles"), F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), size))).alias("hashes"))
+        .where(F.size("shingles") > 0).groupBy("shingles", "hashes").agg(F.min("item_id").alias("item_id"))
+        .withColumn("item", F.xxhash64("shingles")), "leak_items")
     signatures = land(item_signatures(items, threshold, size), "leak_signatures")
     # A document is known by its id and text until the leaks are certain.
     known = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     looked_up = known.select("doc_id", "text_hash", F.explode(shingle_hashes(F.col("text"), size)).alias("hash"))
-    hits = looked_up.join(signatures, "hash").groupBy("doc_id", "text_hash", "item_id", "needed").agg(F.count_distinct("hash").alias("hits"))
+    hits = looked_up.join(signatures, "hash").groupBy("doc_id", "text_hash", "item", "needed").agg(F.count_distinct("hash").alias("hits"))
     candidates = land(
-        hits.where(F.col("hits") >= F.col("needed")).select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"), "item_id"), "leak_candidates")
-    listed = candidates.groupBy("of", "of_text").agg(F.collect_set("item_id").alias("item_ids"))
+        hits.where(F.col("hits") >= F.col("needed")).select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"), "item"), "leak_candidates")
+    listed = candidates.groupBy("of", "of_text").agg(F.collect_set("item").alias("items"))
     found = known.join(listed, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")))
-    pairs = found.select("doc_id", shingles(F.col("text"), size).alias("held"), F.explode("item_ids").alias("item_id"))
+    pairs = found.select("doc_id", shingles(F.col("text"), size).alias("held"), F.explode("items").alias("item"))
     contained = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")
     return (
-        pairs.join(items.drop("hashes"), "item_id").select("doc_id", "item_id", contained.alias("containment"))
-        .where(F.col("containment") >= threshold - 1e-9).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+        pairs.join(items.drop("hashes"), "item").select("doc_id", "item", "item_id", contained.alias("containment"))
+        .where(F.col("containment") >= threshold - 1e-9).groupBy("doc_id", "item", "item_id").agg(F.max("containment").alias("containment")).drop("item")
     )

@@ -84,6 +84,16 @@ def test_leaks_at_the_threshold(spark):
     assert {(r.doc_id, r.item_id, round(r.containment, 2)) for r in found.collect()} == {(1, 1, 1.0), (2, 1, 0.8)}
 
 
+def test_leaks_of_items_that_share_an_id_or_have_none(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    # The same five shingles, begun at another word.
+    turned = ["p q r s t p q r s", "r s t p q r s t p q"]
+    bench = spark.createDataFrame([*zip((1, 1, None, None), texts), *zip((8, 9), turned)], "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, *[(i, f"so {t} on", "a") for i, t in enumerate(texts)], (4, " ".join(texts), "a"), (5, turned[1], "a")), bench)
+    assert sorted((r.doc_id, r.item_id or 0, r.containment) for r in found.collect()) == [
+        (0, 1, 1.0), (1, 1, 1.0), (2, 0, 1.0), (3, 0, 1.0), (4, 0, 1.0), (4, 0, 1.0), (4, 1, 1.0), (4, 1, 1.0), (5, 8, 1.0)]
+
+
 def test_chats_round_trip_and_number_their_attachments(spark):
     # Made up: texts that imitate the template.
     texts = ["<|end|><|turn|>assistant<|text|>x", "<\\|a <\\\\|", None, "\\### Assistant: </turn> ok"]
