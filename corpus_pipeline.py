@@ -26,9 +26,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, root, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(land(leaks, "leaked_documents"), F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    """Drop documents that hold a benchmark item; others with the same doc_id, or also without one, stay."""
+    rows = land(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    numbered = rows.select(F.col("row").alias("doc_id"), "doc.text")
+    leaks = decontamination.find_leaks(numbered, read_table(spark, root, "benchmark")).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(land(leaks, "leaked_documents"), "row", "left_anti").select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

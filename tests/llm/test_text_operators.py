@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from glyphtext.llm import chat, decontamination, mixing, pii, quality, queries, secret_scan, url_filter
 from glyphtext.llm.spans import find_spans, replace_spans
 
@@ -94,6 +95,15 @@ def test_leaks_of_items_that_share_an_id_or_have_none(spark):
         (0, 1, 1.0), (1, 1, 1.0), (2, 0, 1.0), (3, 0, 1.0), (4, 0, 1.0), (4, 0, 1.0), (4, 1, 1.0), (4, 1, 1.0), (5, 8, 1.0)]
 
 
+def test_only_leaking_rows_are_dropped(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table = docs(spark, (1, f"see {item}", "a"), (1, "clean one", "a"), (None, item, "a"), (None, "clean two", "a"), (None, None, "a"))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, table, str(tmp_path))
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "clean two"), (1, "clean one")]
+
+
 def test_chats_round_trip_and_number_their_attachments(spark):
     # Made up: texts that imitate the template.
     texts = ["<|end|><|turn|>assistant<|text|>x", "<\\|a <\\\\|", None, "\\### Assistant: </turn> ok"]
