@@ -193,7 +193,7 @@ def weighted_classifier_table(spark: SparkSession, root: str, members: list[str]
     """
     out = run_dir(spark, "weighted_classifier")
     images = landed_images(spark, root, out)
-    members = members or fit_folds(spark, labelled(images), f"{out}/members", 5, replace(HOLDOUT, epochs=3))
+    members = members or fit_folds(spark, labelled(images), f"{out}/members", 5, HOLDOUT)
     path = fit_weighted(spark, images, vote_labels(spark, unlabelled(images), members, out), f"{out}/model")
     return DM.tta_probabilities(unlabelled(images), DM.DigitModel.load(spark, path), 1).select("image_id", "label", "probs")
 

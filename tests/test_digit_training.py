@@ -84,3 +84,18 @@ def test_transfer_counts_external_images(spark, data_root, clean, tmp_path):
     assert spark.read.parquet(f"{path}/source_counts").agg(F.sum("count")).first()[0] == 5
     assert {r.stage for r in spark.read.parquet(f"{path}/history").collect()} == {"pretrain", "finetune"}
     assert DM.DigitModel.load(spark, path).mean == pytest.approx(stats_values(clean)[0])
+
+
+def test_voting_networks_train_as_the_holdout_network_does(monkeypatch):
+    class Trained(Exception):
+        pass
+
+    def fit_folds(spark, clean, path, k, config):
+        raise Trained(k, config)
+
+    for name in ("run_dir", "landed_images", "labelled"):
+        monkeypatch.setattr(DT, name, lambda *a: None)
+    monkeypatch.setattr(DT, "fit_folds", fit_folds)
+    with pytest.raises(Trained) as trained:
+        DT.weighted_classifier_table(None, "")
+    assert trained.value.args == (5, DT.HOLDOUT)
