@@ -10,7 +10,8 @@ Candidates are then checked on the shingle texts themselves.
 
 Words are runs of letters, digits and marks in lower case, so line breaks,
 case and punctuation don't hide a leak. A text of fewer than five words is one
-shingle. Texts without words leak nothing. Items with the same shingles are one
+shingle, so an item that short is found only in a document of just its words: inside
+longer documents such a phrase is common speech and no sign of a leak. Texts without words leak nothing. Items with the same shingles are one
 item, named by the smallest ``item_id``; different items may share an id or have
 none, and each is searched for and reported on its own. Rows that repeat a ``doc_id`` are
 searched one by one and reported once per item, with the largest containment.
