@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphtext.llm import chat, decontamination, embedding_dedup, mixing, pii, quality, secret_scan, simhash, warc
+from glyphtext.llm import chat, decontamination, embedding_dedup, infilling, mixing, pii, quality, secret_scan, simhash, warc
+from glyphtext.llm.byte_pairs import Tokenizer, tokenizer_file
 from glyphtext.llm.spans import span_list
 from glyphtext.session import land, read_table, run_dir
 
@@ -103,3 +104,19 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
     return back.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length("masked").cast("long").alias("loss_chars"),
         F.sha2("masked", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as an example for filling in the middle: where it is cut, and digests of the example and of the text restored from it."""
+    examples = infilling.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text, 256)
+    return examples.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                           digest(infilling.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document as tokens of a public vocabulary: their number, and digests of the token numbers and of the text decoded from them."""
+    tokenizer = Tokenizer(spark, vocabulary or tokenizer_file())
+    encoded = read_table(spark, root, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
