@@ -34,9 +34,8 @@ def test_tokens_equal_a_public_encoder(spark, encoders):
 
 def test_long_words_are_merged_like_short_ones(encoders):
     rng = random.Random(4)
-    for _ in range(300):
-        word = "".join(rng.choice("aabcdeings0") for _ in range(rng.randrange(1, 120))).encode()
-        assert encoders[0].merged(word) == encoders[0].merged_long(word)
+    words = ["".join(rng.choice("aabcdeings0") for _ in range(rng.randrange(1, 120))).encode() for _ in range(300)]
+    assert encoders[0].merged(words) == [encoders[0].merged_long(w) for w in words]
 
 
 def cut_by_hand(doc_id, text):
