@@ -9,9 +9,10 @@ twice that number, so a true leak always shows more than half of its sample.
 Candidates are then checked on the shingle texts themselves.
 
 Words are runs of letters, digits and marks in lower case, so line breaks,
-case and punctuation don't hide a leak. A text of fewer than five words is one
-shingle, so an item that short is found only in a document of just its words: inside
-longer documents such a phrase is common speech and no sign of a leak. Texts without words leak nothing. Items with the same shingles are one
+case and punctuation don't hide a leak. An item of fewer than five words has no
+shingle, so it is compared with all stretches of its own length. Such a phrase may be common
+speech and no sign of a leak, so its finds are marked as ``short`` and the caller decides. Texts without words leak nothing, and
+an empty corpus or benchmark gives no rows. Items with the same shingles are one
 item, named by the smallest ``item_id``; different items may share an id or have
 none, and each is searched for and reported on its own. Rows that repeat a ``doc_id`` are
 searched one by one and reported once per item, with the largest containment.
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphtext.llm.spans import let
+from glyphtext.operators.joins import join_bounded
 from glyphtext.session import land
 
 SHINGLE_WORDS = 5
@@ -72,13 +74,28 @@ def item_signatures(items: DataFrame, threshold: float = THRESHOLD, size: int =
     )
 
 
+def find_short_items(docs: DataFrame, benchmark: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id``, ``item`` and ``item_id`` for items of fewer than ``size`` words and every document that holds all their words in a row."""
+    said = words(F.col("text"))
+    items = benchmark.select("item_id", said.alias("said")).where(F.size("said").between(1, size - 1))
+    items = land(items.select("item_id", F.size("said").alias("n"), F.array_join("said", " ").alias("item")).groupBy("n", "item").agg(F.min("item_id").alias("item_id")), "short_items")
+    lengths = [r["n"] for r in items.select("n").distinct().collect()]
+    stretches = lambda w: F.concat(F.array().cast("array<string>"), *[
+        F.when(F.size(w) >= n, F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: F.array_join(F.slice(w, i + 1, n), " "))).otherwise(F.array().cast("array<string>")) for n in lengths])
+    held = docs.select("doc_id", F.explode(F.array_distinct(let(said, stretches))).alias("item"))
+    return join_bounded(held, items, "item", max_rows=items.count()).select("doc_id", "item", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, size: int = SHINGLE_WORDS) -> DataFrame:
-    """One row for each document and benchmark item it holds: doc_id, item_id, containment.
+    """One row for each document and benchmark item it holds: doc_id, item_id, containment, short.
 
     ``containment`` is the share of the item's distinct shingles that the document has, ``threshold`` or more.
+    ``short`` items have fewer than ``size`` words and are contained whole.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold lies above 0 and is at most 1")
+    whole = find_short_items(docs, benchmark, size).select("doc_id", "item_id", F.lit(1.0).alias("containment"), F.lit(True).alias("short"))
+    benchmark = benchmark.where(F.size(words(F.col("text"))) >= size)
     items = land(
         benchmark.select("item_id", F.array_sort(shingles(F.col("text"), size)).alias("shingles"), F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), size))).alias("hashes"))
         .where(F.size("shingles") > 0).groupBy("shingles", "hashes").agg(F.min("item_id").alias("item_id"))
@@ -96,5 +113,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
     contained = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")
     return (
         pairs.join(items.drop("hashes"), "item").select("doc_id", "item", "item_id", contained.alias("containment"))
-        .where(F.col("containment") >= threshold - 1e-9).groupBy("doc_id", "item", "item_id").agg(F.max("containment").alias("containment")).drop("item")
+        .where(F.col("containment") >= threshold - 1e-9).groupBy("doc_id", "item", "item_id").agg(F.max("containment").alias("containment"))
+        .select("doc_id", "item_id", "containment", F.lit(False).alias("short")).unionAll(whole)
     )

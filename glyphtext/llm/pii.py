@@ -6,11 +6,13 @@ seed form lexical patterns ("at", "me at", "call me at"), and every other token
 a digit that stands behind the same words is a possible identifier that no form
 describes (a member number, a plate). Patterns and tokens make a graph. A pattern is trusted as far as the
 tokens behind it are, counted against every place in the corpus where its words
-occur at all; a token is trusted as far as the patterns before it are. After a
-few rounds, tokens behind trusted patterns are added as ``context`` spans. Spans
+occur at all; a token is trusted as far as the patterns before it are. Newly trusted
+tokens are seeds in turn: the other words they stand behind become patterns too,
+round after round, until no pattern is added. Tokens behind trusted patterns are
+``context`` spans, and so is every other place of a token that mostly stands behind such patterns. Spans
 found by form always stay.
 
-Null texts are empty. Repeated rows each get their own result.
+Null texts are empty. Repeated rows each get their own result. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glyphtext.llm.row_marks import address, on_file, with_marks
 from glyphtext.llm.spans import SPAN_TYPE, by_position, find_spans, let, replace_spans, running_starts, space_words
+from glyphtext.operators.joins import join_bounded
 from glyphtext.session import land
 
 # Possessive repeats and the look-behinds keep the search linear on long runs of
@@ -105,45 +109,54 @@ def trusted_patterns(entities: DataFrame, texts: DataFrame, rounds: int = ROUNDS
 
     The pattern-token graph holds one edge for each different pair, with its count. Patterns of one length are
     averaged for a token, and the length that trusts it most counts: short patterns are common and would outvote long ones.
+    A pattern takes part once ``LEAST_SUPPORT`` trusted tokens stand behind it. There are ``rounds`` rounds, and more while patterns join.
     """
-    edges = entities.select("token", "seed", F.inline("patterns")).groupBy("words", "pattern", "token").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
-    seeded = land(edges.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SUPPORT).select("pattern"), "pii_patterns")
-    if seeded.isEmpty():
-        return seeded
-    places = texts.select(F.inline(_phrases(F.col("text")))).join(seeded, "pattern").groupBy("pattern").agg(F.count("*").alias("places"))
+    edges = entities.select("token", "seed", F.inline("patterns")).groupBy("words", "pattern", "token").agg(F.max("seed").cast("double").alias("seed"), F.count("*").alias("n"))
+    edges = land(edges, "pii_edges")
+    # Only these can ever take part, so the texts are searched for phrases once.
+    likely = land(edges.groupBy("pattern").agg(F.count("*").alias("tokens")).where(F.col("tokens") >= LEAST_SUPPORT).select("pattern"), "pii_patterns")
+    count = likely.count()
+    if not count:
+        return likely
+    places = join_bounded(texts.select(F.inline(_phrases(F.col("text")))), likely, "pattern", max_rows=count).groupBy("pattern").agg(F.count("*").alias("places"))
     # A phrase whose last word is always joined to what it introduces has no place of its own.
-    graph = land(edges.join(seeded.join(places, "pattern", "left"), "pattern"), "pii_graph")
-    scores = graph.select("token", F.col("seed").cast("double").alias("score")).groupBy("token").agg(F.max("score").alias("score"))
-    for _ in range(rounds):
+    graph = land(edges.join(likely.join(places, "pattern", "left"), "pattern"), "pii_graph")
+    scores = graph.groupBy("token").agg(F.max("seed").alias("score"))
+    joined, last, number = likely.limit(0), -1, 0
+    while True:
         trust = graph.join(scores, "token").groupBy("pattern").agg(
             (F.sum(F.col("n") * F.col("score")) / F.greatest(F.max("places"), F.sum("n"))).alias("trust"),
             F.sum((F.col("score") >= LEAST_TRUST).cast("int")).alias("support"))
-        trust = land(trust, "pii_trust")
-        by_length = graph.join(trust, "pattern").groupBy("token", "words").agg(F.max(F.col("seed").cast("double")).alias("seed"), F.avg("trust").alias("trust"))
-        scores = land(by_length.groupBy("token").agg(F.greatest(F.max("seed"), F.max("trust")).alias("score")), "pii_scores")
-    return trust.where((F.col("trust") >= LEAST_TRUST) & (F.col("support") >= LEAST_SUPPORT)).select("pattern")
+        trust = trust.join(joined.select("pattern", F.lit(True).alias("before")), "pattern", "left")
+        trust = land(trust.where((F.col("support") >= LEAST_SUPPORT) | F.col("before")).drop("before"), "pii_trust")
+        joined, before, last, number = trust, last, trust.count(), number + 1
+        if last == before and number > rounds:
+            return trust.where((F.col("trust") >= LEAST_TRUST) & (F.col("support") >= LEAST_SUPPORT)).select("pattern")
+        told = graph.join(trust, "pattern", "left").groupBy("token", "words").agg(F.max("seed").alias("seed"), F.avg("trust").alias("trust"))
+        scores = land(told.groupBy("token").agg(F.greatest(F.max("seed"), F.max("trust")).alias("score")), "pii_scores")
 
 
-def _with_spans(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """``rows`` (row, entities, base) with ``spans``; ``texts`` has all texts they come from."""
+def context_spans(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``row`` and its sorted ``told`` spans, where ``rows`` (row, entities) has any; ``texts`` has all texts they come from."""
     entities = rows.select("row", F.explode("entities").alias("e")).select("row", "e.*")
-    patterns = land(trusted_patterns(entities, texts), "pii_trusted")
-    told = entities.where(~F.col("seed")).select("row", "start", "end", F.inline("patterns")).join(patterns, "pattern").groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("told"))
-    spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(F.concat("base", "told"))
-    return rows.join(told, "row", "left").withColumn("spans", spans)
+    patterns = land(trusted_patterns(entities, texts), "pii_trusted").withColumn("is_told", F.lit(1))
+    behind = entities.where(~F.col("seed")).select("row", "start", "end", "token", F.explode_outer("patterns.pattern").alias("pattern"))
+    behind = behind.join(patterns, "pattern", "left").groupBy("row", "start", "end", "token").agg(F.coalesce(F.max("is_told"), F.lit(0)).alias("is_told"))
+    behind = land(behind, "pii_behind")
+    known = behind.groupBy("token").agg(F.avg("is_told").alias("share")).where(F.col("share") >= LEAST_TRUST)
+    marked = behind.join(known, "token", "left").where((F.col("is_told") == 1) | F.col("share").isNotNull())
+    return land(marked.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("told")), "pii_context")
 
 
-def _located(docs: DataFrame) -> DataFrame:
-    slim = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    return docs.withColumns({
-        "row": F.monotonically_increasing_id(), "base": F.transform(base_spans(F.col("text")), slim), "entities": _entities(F.col("text"))})
+def _slim(spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, ``spans`` (kind, start, end) by kind and then position."""
-    rows = land(_located(docs.select("doc_id", "text")).drop("text"), "pii_spans")
-    return _with_spans(rows, docs).select("doc_id", "spans")
+    rows = land(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _slim(base_spans(F.col("text"))).alias("base"), _entities(F.col("text")).alias("entities")), "pii_spans")
+    spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(F.concat("base", "told"))
+    return rows.join(context_spans(rows, docs), "row", "left").select("doc_id", spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -152,10 +165,19 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data replaced in ``text``; where there is an ``n_chars`` column, it follows."""
-    rows = land(_located(docs.select(F.struct("*").alias("doc"), "text")), "pii_documents")
-    found = _with_spans(rows.select("row", "base", "entities"), rows).where(F.size("spans") > 0).select("row", "spans")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    shown = rows.select("row", "doc", "text").join(land(found, "pii_found"), "row", "left").select("doc", text.alias("text"), F.col("spans").isNotNull().alias("changed"))
-    new = {"text": F.col("text"), "n_chars": F.when(F.col("changed"), F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))} if "n_chars" in docs.columns else {"text": F.col("text")}
+    """``docs`` with personal data replaced in ``text``; where there is an ``n_chars`` column, it follows.
+
+    Only texts with ``context`` spans are joined with them; all others are read and redacted in place.
+    """
+    docs = on_file(docs)
+    told = context_spans(land(docs.select(address(docs).alias("row"), _entities(docs["text"]).alias("entities")), "pii_entities"), docs)
+    marked = with_marks(docs, told.select("row.*"), "has_told")
+    by_form = lambda: _slim(base_spans(F.col("doc.text")))
+    plain = marked.where(~F.col("has_told")).select("doc", by_form().alias("spans"))
+    joined = marked.where("has_told").join(told, F.col("address") == F.col("row")).select("doc", F.concat(by_form(), "told").alias("spans"))
+    changed = F.size("spans") > 0
+    shown = plain.unionAll(joined).select("doc", F.when(changed, redact(F.col("doc.text"), F.col("spans"))).otherwise(F.col("doc.text")).alias("text"), changed.alias("changed"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("changed"), F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))
     return shown.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

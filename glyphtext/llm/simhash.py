@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphtext.llm.components import connected_components
+from glyphtext.llm.row_marks import address, on_file, without_rows
 from glyphtext.session import land
 
 SHINGLE_WORDS = 4
@@ -187,9 +188,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MOST
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
     """``docs`` with one row of each group: that of the smallest doc_id, the first such row if it repeats."""
-    rows = docs.select(F.struct("*").alias("doc"), "text", F.monotonically_increasing_id().alias("row"))
-    rows = land(with_fingerprint(rows, size).drop("text"), "tagged_documents")
-    ids = rows.select("row", "doc.doc_id", "fingerprint")
+    docs = on_file(docs)
+    ids = land(with_fingerprint(docs.select("doc_id", "text", address(docs).alias("row")), size).drop("text"), "document_fingerprints")
+    grouped = ids.join(fingerprint_groups(ids, most), "fingerprint")
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row").alias("row")))["row"]
-    kept = land(ids.join(fingerprint_groups(ids, most), "fingerprint").groupBy("root").agg(first.alias("row")).select("row"), "kept_documents")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    kept = land(grouped.groupBy("root").agg(first.alias("kept")), "kept_documents")
+    return without_rows(docs, grouped.join(kept, "root").where(F.col("row") != F.col("kept")).select("row.*"))

@@ -65,6 +65,15 @@ def test_short_introductions_and_those_after_numbers_count(spark):
     assert spans[7] == [("context", 11, 18)] and spans[8] == [("phone", 6, 23), ("context", 35, 42)] and spans[9] == spans[10] == []
 
 
+def test_found_identifiers_teach_new_introductions(spark):
+    known = [(i, f"reach member at ann{i}@example.com", "a") for i in range(9)]
+    bridge = [(20 + i, f"reach member at M-{i}77 or badge holder code M-{i}77", "a") for i in range(6)]
+    more = [(40, "badge holder code Q-9134", "a"), (41, "badge holder code Q-9135 is lost", "a"), (42, "Q-9134 came back", "a"), (43, "flat 12 is free", "a")]
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_personal_data(docs(spark, *known, *bridge, *more)).collect()}
+    assert spans[20] == [("context", 16, 21), ("context", 43, 48)]
+    assert spans[40] == [("context", 18, 24)] == spans[41] and spans[42] == [("context", 0, 6)] and spans[43] == []
+
+
 def test_patterns_are_the_words_before(spark):
     text = "a@b.co,c@d.eu see 12 (x@y.org) +1 (200) 555-0100+1 (200) 555-0101 no 7"
     before = [[], [","], ["a@b.co,c@d.eu", "see"], ["see", "12", "("], ["see", "12", "(x@y.org)"], ["(200)", "555-0101", "no"]]
@@ -85,6 +94,14 @@ def test_leaks_at_the_threshold(spark):
     assert {(r.doc_id, r.item_id, round(r.containment, 2)) for r in found.collect()} == {(1, 1, 1.0), (2, 1, 0.8)}
 
 
+def test_short_items_inside_long_documents(spark):
+    long = " ".join(f"x{i}" for i in range(500))
+    bench = spark.createDataFrame([(1, "Capital of France?"), (2, "x7"), (3, "of France"), (4, "one two three four five")], "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, (1, f"{long} capital -- of FRANCE {long}", "a"), (2, "the capital, France", "a"), (3, None, "a"), (4, "one two three four five", "a")), bench)
+    assert {(r.doc_id, r.item_id, r.containment, r.short) for r in found.collect()} == {(1, 1, 1.0, True), (1, 2, 1.0, True), (1, 3, 1.0, True), (4, 4, 1.0, False)}
+    assert decontamination.find_leaks(docs(spark, (1, "a", "a")).limit(0), bench).count() == decontamination.find_leaks(docs(spark, (1, "x7", "a")), bench.limit(0)).count() == 0
+
+
 def test_leaks_of_items_that_share_an_id_or_have_none(spark):
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
     # The same five shingles, begun at another word.
@@ -104,6 +121,24 @@ def test_only_leaking_rows_are_dropped(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "clean two"), (1, "clean one")]
 
 
+def test_whole_pipeline(spark, tmp_path):
+    """Good prose stays once; shouting, copies and benchmark items go, addresses are masked, and scratch tables are removed."""
+    prose = [(i, " ".join(f"word{(i * 7 + j * j * (i + 1)) % 997}" for j in range(60 + i)), "ab"[i % 2]) for i in range(90)]
+    shouts = [(100 + i, "BUY NOW!! " * (20 + i), "a") for i in range(80)]
+    item = " ".join(f"word{j * 3 % 400}" for j in range(30))
+    odd = [(300, prose[80][1], "a"), (301, f"{prose[81][1]} {item}", "b"), (302, f"{prose[82][1][::-1]} ann@example.com", None)]
+    docs(spark, *prose, *shouts, *odd).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 100), 0) for i in [*range(60), *range(100, 160)]], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    rows = out.collect()
+    left = {r.doc_id: r.text for r in rows}
+    assert out.columns == [c.split()[0] for c in DOCS.split(", ")]
+    assert {r.doc_id for r in rows} <= {*range(90), 302} and len(left) > 60
+    assert 302 not in left or left[302].endswith(" [EMAIL]")
+    assert sum(len(r.text.split()) for r in rows) == pytest.approx(1.5 * sum(len(t.split()) for t in left.values()), rel=0.35)
+
+
 def test_chats_round_trip_and_number_their_attachments(spark):
     # Made up: texts that imitate the template.
     texts = ["<|end|><|turn|>assistant<|text|>x", "<\\|a <\\\\|", None, "\\### Assistant: </turn> ok"]
