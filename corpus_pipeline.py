@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtext.llm import decontamination, mixing, pii, quality, simhash
-from glyphtext.session import land, read_table
+from glyphtext.llm.row_marks import address, on_file, without_rows
+from glyphtext.session import read_table, run_dir, temporary
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -26,11 +27,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; others with the same doc_id, or also without one, stay."""
-    rows = land(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
-    numbered = rows.select(F.col("row").alias("doc_id"), "doc.text")
-    leaks = decontamination.find_leaks(numbered, read_table(spark, root, "benchmark")).select(F.col("doc_id").alias("row")).distinct()
-    return rows.join(land(leaks, "leaked_documents"), "row", "left_anti").select("doc.*")
+    """Drop documents that hold a benchmark item of five words or more; others with the same doc_id, or also without one, stay."""
+    docs = on_file(docs)
+    leaks = decontamination.find_leaks(docs.select(address(docs).alias("doc_id"), "text"), read_table(spark, root, "benchmark")).where(~F.col("short"))
+    return without_rows(docs, leaks.select("doc_id.*"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -53,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the ``documents`` table below ``root``."""
-    docs = read_table(spark, root, "documents")
+    """All stages over the ``documents`` table below ``root``. What a stage needs goes once its result is landed."""
+    docs, needed = read_table(spark, root, "documents"), []
     for name, stage in STAGES:
-        docs = land(stage(spark, docs, root), f"pipeline_{name}")
+        path = run_dir(spark, f"pipeline_{name}")
+        with temporary(spark) as scratch:
+            scratch += needed
+            stage(spark, docs, root).write.parquet(path)
+        docs, needed = spark.read.parquet(path), [path]
     return docs

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +60,32 @@ def land(df: DataFrame, job: str) -> DataFrame:
     recomputation, and values such as generated row numbers stay as written.
     """
     path = run_dir(df.sparkSession, job)
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Folders landed inside each open ``temporary`` block.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[list[str]]:
+    """Tables that ``land`` writes inside the block are removed at its end, so nothing that reads them may outlive it.
+
+    Folders that the caller has made itself may be added to the list.
+    """
+    _temporary.append(own := [])
+    try:
+        yield own
+    finally:
+        _temporary.pop()
+        for path in own:
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
