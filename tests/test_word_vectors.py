@@ -6,17 +6,35 @@ import numpy as np
 import pytest
 
 from glyphtext.operators import features as FE
+from glyphtext.operators import word_vectors as WV
 from glyphtext.operators.word_vectors import VectorConfig, learn_word_vectors
 from glyphtext.session import land
 
 
-def test_vectors_cover_frequent_words_and_group_topics(spark):
+def test_common_words_are_thinned_out():
+    counts = np.array([900_000.0, 99_000.0, 1_000.0])
+    share = WV.kept_share(counts, 1e-3)
+    assert share == pytest.approx([(900 ** 0.5 + 1) / 900, (99 ** 0.5 + 1) / 99, 1.0]) and (WV.kept_share(counts, 0) == 1).all()
+
+
+def test_neighbours_stay_within_window_and_text():
+    texts = [np.arange(0, 50), np.arange(100, 103), np.arange(200, 201)]
+    one, other = WV.neighbours(texts, np.ones(201), 4, np.random.default_rng(0))
+    pairs = set(zip(one.tolist(), other.tolist()))
+    assert len(one) and all(0 < abs(a - b) <= 4 and a // 100 == b // 100 for a, b in pairs)
+    # The nearest neighbours are always in reach.
+    assert {(i, i + 1) for i in range(49)} | {(101, 100), (101, 102)} <= pairs
+
+
+@pytest.mark.parametrize("words_per_part", [1_000, 1_000_000])
+def test_vectors_cover_frequent_words_and_group_topics(spark, monkeypatch, words_per_part):
+    monkeypatch.setattr(WV, "WORDS_PER_PART", words_per_part)
     draw = random.Random(3)
     topics = [[f"{name}{i}" for i in range(8)] for name in ("sea", "hill")]
     rows = [(n, [draw.choice(topics[n % 2]) for _ in range(12)]) for n in range(400)]
     rows += [(1000, ["rare"] * 4), (1001, ["enough"] * 5), (1002, None), (1003, [])]
     tokens = land(spark.createDataFrame(rows, "id long, tokens array<string>"), "tokens")
-    found = {r.word: np.array(r.vector) for r in learn_word_vectors(tokens, config=VectorConfig(size=16, epochs=5)).collect()}
+    found = {r.word: np.array(r.vector) for r in learn_word_vectors(tokens, config=VectorConfig(size=16, epochs=12, sample=0)).collect()}
 
     assert set(found) == {"enough", *topics[0], *topics[1]}
     assert all(len(v) == 16 and np.isfinite(v).all() for v in found.values())
