@@ -19,6 +19,7 @@ from glyphtext.operators import digit_model as DM
 from glyphtext.operators import ensemble as EN
 from glyphtext.operators import splits as SP
 from glyphtext.operators.image_stats import stats_values
+from glyphtext.operators.minibatch import BatchConfig, train_in_batches
 from glyphtext.plans.digit_exports import export_digit_labels
 from glyphtext.plans.digit_models import PRESETS, history_rows, holdout_split
 from glyphtext.session import read_table, run_dir
@@ -29,6 +30,7 @@ HOLDOUT = replace(PRESETS["base"], smoothing=0.05)
 FOLD = replace(PRESETS["wide"], epochs=8, smoothing=0.03, seed=2026)
 FULL = PRESETS["wide"]
 TRANSFER = replace(PRESETS["wide"], epochs=8, seed=2028)
+WEIGHTED = BatchConfig(policy="pseudo", hidden=128, seed=31415)
 # Fewest votes and weight of each tier of test images that join the training set.
 TIERS = ((5, 0.35), (4, 0.20))
 
@@ -122,8 +124,7 @@ def fit_weighted(spark: SparkSession, images: DataFrame, chosen: DataFrame, path
     weighted = EN.weighted_union(labelled(images), chosen).withColumnRenamed("origin", "role")
     rows = weighted.join(images.select("role", "image_id", "pixels"), ["role", "image_id"]) \
         .withColumn("image_id", F.concat_ws(":", "role", "image_id"))
-    DM.train_weighted(rows, stats_values(labelled(images))).save(spark, path)
-    return path
+    return _keep(spark, *train_in_batches(rows, None, WEIGHTED, stats_values(labelled(images)), "weighted"), path)
 
 
 def _submit(spark: SparkSession, predicted: DataFrame, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from glyphtext.operators import digit_model as DM
 from glyphtext.operators.image_stats import stats_values
+from glyphtext.operators.minibatch import BatchConfig, train_in_batches
 from glyphtext.plans import digit_training as DT
 from glyphtext.sources import digits as D
 
@@ -31,7 +32,7 @@ def test_training_goes_on_from_the_given_network(clean):
 def test_only_ratios_of_weights_matter(spark, clean, tmp_path):
     rows = clean.withColumn("weight", F.when(F.col("image_id") % 2 == 0, 1.0).otherwise(0.2))
     stats = stats_values(clean)
-    fit = lambda images: DM.train_weighted(images, stats, copies=1, steps=10)
+    fit = lambda images: train_in_batches(images, None, BatchConfig(epochs=2, hidden=16), stats)[0]
     probs = lambda model: np.stack([r.probs for r in model.score(clean).orderBy("image_id").collect()])
     model = fit(rows)
     assert np.allclose(probs(model), probs(fit(rows.withColumn("weight", F.col("weight") * 2))), atol=1e-6)
