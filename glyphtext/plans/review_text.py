@@ -52,14 +52,18 @@ def cleaned(docs: DataFrame, how: str) -> DataFrame:
     return docs.withColumn("clean", fn(F.col("review")))
 
 
-def preset_counts(docs: DataFrame, preset: VocabPreset, id_col: str = "review_id") -> DataFrame:
-    """``(id, term, count)`` of the preset's terms; tokens are materialised once per row."""
+def preset_terms(docs: DataFrame, preset: VocabPreset, keep: list[str]) -> DataFrame:
+    """``keep`` and ``terms``, every occurrence of the preset's terms; tokens are materialised once per row."""
     docs = cleaned(docs, preset.clean)
     if preset.kind == "char":
-        return FE.term_counts(docs, id_col, T.char_terms(F.col("clean")))
+        return docs.select(*keep, T.char_terms(F.col("clean")).alias("terms"))
     pattern = BASELINE_TOKEN_RE if preset.clean == "letters" else T.WORD_TOKEN_RE
-    docs = docs.select(id_col, T.word_tokens(F.col("clean"), pattern).alias("tokens"))
-    return FE.term_counts(docs, id_col, T.with_bigrams(F.col("tokens")))
+    return docs.select(*keep, T.word_tokens(F.col("clean"), pattern).alias("tokens")).select(*keep, T.with_bigrams(F.col("tokens")).alias("terms"))
+
+
+def preset_counts(docs: DataFrame, preset: VocabPreset, id_col: str = "review_id") -> DataFrame:
+    """``(id, term, count)`` of the preset's terms."""
+    return FE.term_counts(preset_terms(docs, preset, [id_col]), id_col, F.col("terms"))
 
 
 def fit_vocabulary(counts: DataFrame, n_docs: int, preset: VocabPreset) -> DataFrame:
