@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glyphtext.session import land
+
 DEFAULT_BUCKETS = 64
 
 
@@ -69,3 +71,22 @@ def scaled_ranks(scores: DataFrame, group_cols: list[str], id_col: str, score_co
     """``(group..., id, rank)`` with ``rank = (below + (equal + 1) / 2) / n``."""
     r = doubled_ranks(scores, group_cols, id_col, score_col)
     return r.select(*group_cols, id_col, (F.col("r2") / (2.0 * F.col("n"))).alias("rank"))
+
+
+def numbered(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "seq") -> DataFrame:
+    """Number the rows of each group 1..n by columns of any sortable types, which must differ between the group's rows.
+
+    Rows are dealt to sorted ranges of group and order together, so a group of any size spreads over many tasks. Only the
+    counts per range and group meet: at most one row per group more than there are ranges.
+    """
+    ranges = df.repartitionByRange(*group_cols, *order_cols).withColumn("_range", F.spark_partition_id())
+    ranges = land(ranges, "numbered_ranges")
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_range").alias("_r"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order_cols))
+    same = F.col("_range") == F.col("_r")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    out = ranges.withColumn("_inside", inside).join(offsets, same)
+    return out.select(*df.columns, (F.col("_before") + F.col("_inside")).cast("bigint").alias(name))

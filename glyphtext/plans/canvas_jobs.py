@@ -10,6 +10,7 @@ from glyphtext.operators import canvas as CV
 from glyphtext.operators import digit_model as DM
 from glyphtext.operators import ensemble as EN
 from glyphtext.operators import metrics as ME
+from glyphtext.operators.ranking import numbered
 from glyphtext.plans import digit_models as DMP
 from glyphtext.session import land, read_table
 
@@ -78,3 +79,22 @@ def score_canvas_batch_table(spark: SparkSession, root: str, model_dir: str | No
     if model_dir is None:
         model_dir, _ = DMP.fit_and_save(spark, root, "base")
     return score_canvas(_arrivals(spark, root), DM.DigitModel.load(spark, model_dir))
+
+
+def recognition_history(arrivals: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each session's uploads in the order drawn, with what was recognised.
+
+    A late upload takes its place by ``sent_at`` (ties by upload_id), and uploads that could not be scored keep theirs.
+    """
+    places = numbered(arrivals.select("session_id", "upload_id", "sent_at"), ["session_id"], ["sent_at", "upload_id"])
+    told = scored.select(F.col("upload_id").alias("_id"), "status", "label", "confidence")
+    return places.join(told, F.col("upload_id").eqNullSafe(F.col("_id"))).select(
+        "session_id", "seq", "upload_id", "sent_at", "status", "label", "confidence")
+
+
+def recognition_history_table(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """The recognised digits of every drawing session in the order drawn, by a saved digit model or one fitted first."""
+    if model_dir is None:
+        model_dir, _ = DMP.fit_and_save(spark, root, "base")
+    arrivals = _arrivals(spark, root)
+    return recognition_history(arrivals, score_canvas(arrivals, DM.DigitModel.load(spark, model_dir)))
