@@ -12,7 +12,7 @@ ENGLISH = ("the and that with this it but from they have not you were which my s
            "their one your will about should could very much more like how where every because did")
 # Frequent words, without accents, of other languages in Latin letters; none of them is a frequent word of English.
 OTHERS = {
-    "Spanish": "que el los las una por con para muy pero es del como mas",
+    "Spanish": "que el la los las una por con para muy pero es del como mas",
     "French": "le les des une est et pas dans pour qui avec mais tres sur",
     "German": "der das und ist nicht ein eine ich zu mit den sich auch fur",
     "Italian": "il che di non una per sono della ma piu gli questo anche",

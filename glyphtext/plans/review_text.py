@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtext.functions import text as T
@@ -52,18 +52,22 @@ def cleaned(docs: DataFrame, how: str) -> DataFrame:
     return docs.withColumn("clean", fn(F.col("review")))
 
 
-def preset_terms(docs: DataFrame, preset: VocabPreset, keep: list[str]) -> DataFrame:
-    """``keep`` and ``terms``, every occurrence of the preset's terms; tokens are materialised once per row."""
+def preset_terms(docs: DataFrame, preset: VocabPreset, keep: list[str]) -> tuple[DataFrame, Column]:
+    """``docs`` with tokens, which are materialised once per row, and the list of all the preset's terms as an expression.
+
+    Explode that list directly: in a projection of its own it would find the tokens anew for each of them.
+    """
     docs = cleaned(docs, preset.clean)
     if preset.kind == "char":
-        return docs.select(*keep, T.char_terms(F.col("clean")).alias("terms"))
+        return docs.select(*keep, "clean"), T.char_terms(F.col("clean"))
     pattern = BASELINE_TOKEN_RE if preset.clean == "letters" else T.WORD_TOKEN_RE
-    return docs.select(*keep, T.word_tokens(F.col("clean"), pattern).alias("tokens")).select(*keep, T.with_bigrams(F.col("tokens")).alias("terms"))
+    return docs.select(*keep, T.word_tokens(F.col("clean"), pattern).alias("tokens")), T.with_bigrams(F.col("tokens"))
 
 
 def preset_counts(docs: DataFrame, preset: VocabPreset, id_col: str = "review_id") -> DataFrame:
     """``(id, term, count)`` of the preset's terms."""
-    return FE.term_counts(preset_terms(docs, preset, [id_col]), id_col, F.col("terms"))
+    docs, terms = preset_terms(docs, preset, [id_col])
+    return FE.term_counts(docs, id_col, terms)
 
 
 def fit_vocabulary(counts: DataFrame, n_docs: int, preset: VocabPreset) -> DataFrame:
