@@ -139,11 +139,11 @@ def nbsvm_table(spark: SparkSession, root: str) -> DataFrame:
 # ---- holdout validation and refit ---------------------------------------------------------
 
 def _holdout_then_refit(spark: SparkSession, docs: DataFrame, preset: VocabPreset, kind: str, c: float,
-                        per_row_c: bool = False) -> tuple[DataFrame, dict]:
+                        per_row_c: bool = False, holdout_dir: str | None = None) -> tuple[DataFrame, dict]:
     """Fit on 80% (vocabulary from that part), measure exact AUC on the 20% holdout, refit on all labelled rows.
 
     ``per_row_c`` turns ``c`` into a mean-loss weight: the fit uses ``C = 1 / (c n)``.
-    Returns the test scores and ``{holdout_auc, n_train, n_valid}``.
+    Returns the test scores and ``{holdout_auc, n_train, n_valid}``; the holdout's own scores are kept in ``holdout_dir`` if given.
     """
     lab_docs = labelled_set(docs)
     split = SP.stratified_holdout(lab_docs.select("review_id", "sentiment"), "sentiment", "review_id", 0.2, 42)
@@ -157,6 +157,8 @@ def _holdout_then_refit(spark: SparkSession, docs: DataFrame, preset: VocabPrese
     w_h = w_h.persist()
     c_h = 1.0 / (c * n_train) if per_row_c else c
     scored, _ = _fit_and_score(spark, kind, w_h, v_h.count(), train, valid, c_h)
+    if holdout_dir:
+        scored = _landed(spark, scored.select("review_id", "label", "score"), holdout_dir)
     auc = ME.roc_auc(scored.withColumn("_all", F.lit(0)), ["_all"], "score", "label").collect()[0]["auc"]
     w_h.unpersist()
 
@@ -209,14 +211,21 @@ def fixed_weight_text_blend_table(spark: SparkSession, root: str, work_dir: str
     specs = {"word_lr": (WORD_TFIDF_180K, "logistic", WORD_LR_C, False),
              "char_lr": (CHAR_TFIDF_220K, "logistic", CHAR_LR_C, False),
              "huber": (WORD_TFIDF_180K, "modified_huber", HUBER_ALPHA, True)}
-    metrics, parts = [], []
+    metrics, parts, held = [], [], []
     for name, (preset, kind, c, per_row) in specs.items():
-        scores, m = _holdout_then_refit(spark, docs, preset, kind, c, per_row)
+        holdout_dir = f"{work_dir}/holdout_scores/{name}"
+        scores, m = _holdout_then_refit(spark, docs, preset, kind, c, per_row, holdout_dir)
+        held.append(spark.read.parquet(holdout_dir).withColumn("model", F.lit(name)))
         parts.append(_landed(spark, scores.withColumn("model", F.lit(name)), f"{work_dir}/test_scores/{name}"))
         metrics.append((f"holdout_auc_{name}", m["holdout_auc"]))
+    weights = EN.weight_table(spark, FIXED_BLEND)
+    held_ranks = scaled_ranks(held[0].unionByName(held[1]).unionByName(held[2]), ["model"], "review_id")
+    held_blend = EN.rank_blend(held_ranks, weights, "review_id").join(held[0].select("review_id", "label"), "review_id")
+    blend_auc = ME.roc_auc(held_blend.withColumn("_all", F.lit(0)), ["_all"], "blend", "label").collect()[0]["auc"]
+    metrics.append(("holdout_auc_blend", blend_auc))
     test_scores = parts[0].unionByName(parts[1]).unionByName(parts[2])
     ranks = scaled_ranks(test_scores, ["model"], "review_id")
-    blend = EN.rank_blend(ranks, EN.weight_table(spark, FIXED_BLEND), "review_id")
+    blend = EN.rank_blend(ranks, weights, "review_id")
     out = blend.select(F.col("review_id").alias("id"), F.col("blend").alias("sentiment"))
     out = _landed(spark, out, f"{work_dir}/blend")
     _write_metrics(spark, metrics, f"{work_dir}/run_metrics")

@@ -171,3 +171,21 @@ def test_out_of_fold_resumes_from_finished_folds(spark, tmp_path):
     again = {(r["fold"], r["review_id"], r["role"]): r["score"]
              for r in TMP.out_of_fold(spark, docs, work, ["word_svm"], [42], 5).collect()}
     assert first == again
+
+
+def test_fixed_weight_blend_records_the_auc_of_its_holdout_blend(spark, data_root, tmp_path, monkeypatch):
+    # Made-up holdout scores: by rank, the first model errs on one pair that the other two put right.
+    held = {"word_lr": [0.1, 0.6, 0.5, 0.9], "char_lr": [0.2, 0.3, 0.8, 0.9], "huber": [-2.0, -1.0, 1.0, 2.0]}
+    order = iter(held)
+
+    def fitted(spark, docs, preset, kind, c, per_row, holdout_dir):
+        rows = [(f"r{i}", int(i > 1), score) for i, score in enumerate(held[next(order)])]
+        scores = spark.createDataFrame(rows, "review_id string, label int, score double")
+        scores.write.parquet(holdout_dir)
+        return scores.select("review_id", "score"), {"holdout_auc": 0.5}
+
+    monkeypatch.setattr(TMP, "_holdout_then_refit", fitted)
+    out = TMP.fixed_weight_text_blend_table(spark, f"{data_root}/sf0.001", str(tmp_path / "run"))
+    told = {r.metric: r.value for r in spark.read.parquet(str(tmp_path / "run/run_metrics")).collect()}
+    assert told["holdout_auc_blend"] == 1.0 and len(told) == 4
+    assert {r.id: round(r.sentiment, 9) for r in out.collect()} == {"r0": 0.25, "r1": 0.6125, "r2": 0.6375, "r3": 1.0}
