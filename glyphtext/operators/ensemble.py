@@ -1,10 +1,8 @@
-"""Blending model outputs: rank blends, weight search, votes and probability blends."""
+"""Blending model outputs: rank blends, votes and probability blends."""
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtext.operators.joins import join_bounded
@@ -23,71 +21,6 @@ def rank_blend(ranks: DataFrame, weights: DataFrame, id_col: str, rank_col: str
     return joined.groupBy(id_col).agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0)) * F.col(rank_col)).alias("blend"))
 
 
-def weight_grid(n_models: int, steps: int = 20) -> list[tuple[int, ...]]:
-    """All vectors of non-negative integers summing to ``steps``, in lexicographic order."""
-    out: list[tuple[int, ...]] = []
-
-    def rec(prefix, left, k):
-        if k == 1:
-            out.append(prefix + (left,))
-            return
-        for v in range(left + 1):
-            rec(prefix + (v,), left - v, k - 1)
-
-    rec((), steps, n_models)
-    return out
-
-
-def blend_search(scores: DataFrame, models: list[str], id_col: str, label_col: str = "label",
-                 steps: int = 20, group_cols: list[str] | None = None) -> DataFrame:
-    """Best rank-blend weights in steps of ``1/steps`` by exact AUC.
-
-    ``scores`` holds ``(group..., model, id, score)`` joined with the label.
-    Ranks are doubled integers and weights integer steps, so every candidate
-    blend is an exact integer and ties between candidates are exact. Candidates
-    expand per row from a literal grid (``C(steps + m - 1, m - 1)`` of them);
-    each candidate's AUC is one grouped running sum, and the winner is the
-    highest AUC with ties to the lexicographically smallest weights.
-    Returns ``(group..., w_<model>..., auc, candidates)``.
-    """
-    group_cols = group_cols or []
-    grid = weight_grid(len(models), steps)
-    ranks = doubled_ranks(scores.select(*group_cols, "model", id_col, "score"), [*group_cols, "model"], id_col)
-    wide = (ranks.groupBy(*group_cols, id_col).pivot("model", models).agg(F.first("r2"))
-            .join(scores.select(*group_cols, id_col, label_col).dropDuplicates([*group_cols, id_col]), [*group_cols, id_col]))
-    r_arr = F.array(*[F.coalesce(F.col(f"`{m}`"), F.lit(0)).cast("bigint") for m in models])
-    grid_lit = F.from_json(F.lit(json.dumps([list(g) for g in grid])), "array<array<int>>")
-    expanded = wide.select(
-        *group_cols, label_col, r_arr.alias("r"), F.posexplode(grid_lit).alias("cand", "w")
-    ).select(
-        *group_cols, label_col, "cand", "w",
-        F.aggregate(F.zip_with("w", "r", lambda a, b: a.cast("bigint") * b), F.lit(0).cast("bigint"), lambda s, x: s + x).alias("blend"),
-    )
-    per_value = expanded.groupBy(*group_cols, "cand", "blend").agg(
-        F.first("w").alias("w"),
-        F.count_if(F.col(label_col) == 1).alias("p"), F.count_if(F.col(label_col) == 0).alias("q"),
-    )
-    below = F.coalesce(F.sum("q").over(
-        Window.partitionBy(*group_cols, "cand").orderBy("blend").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    per_cand = per_value.withColumn("b", below).groupBy(*group_cols, "cand").agg(
-        F.first("w").alias("w"), F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"),
-        F.sum(F.col("p").cast("decimal(38,0)") * (2 * F.col("b") + F.col("q"))).alias("auc_num"),
-    )
-    order = [F.desc("auc_num"), *[F.asc(F.col("w")[i]) for i in range(len(models))]]
-    best = per_cand.withColumn("_r", F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)) if group_cols
-                               else F.lit(1))
-    if group_cols:
-        best = best.where(F.col("_r") == 1)
-    else:
-        best = per_cand.orderBy(*order).limit(1)
-    return best.select(
-        *group_cols,
-        *[(F.col("w")[i] / float(steps)).alias(f"w_{m}") for i, m in enumerate(models)],
-        auc_value(F.col("n_pos"), F.col("n_neg"), F.col("auc_num")).alias("auc"),
-        F.lit(len(grid)).cast("bigint").alias("candidates"),
-    )
-
-
 def fold_average(fold_scores: DataFrame, id_col: str, score_col: str = "score") -> DataFrame:
     """``(model, id, score)``: mean of each model's per-fold raw scores."""
     return fold_scores.groupBy("model", id_col).agg(F.avg(score_col).alias(score_col))
@@ -170,8 +103,6 @@ def weighted_union(labelled: DataFrame, pseudo: DataFrame, id_col: str = "image_
     return real.unionByName(fake)
 
 
-
-
 def integer_blend(ranks: DataFrame, weights: dict[str, float], group_cols: list[str], id_col: str,
                   steps: int = 20) -> DataFrame:
     """``(group..., id, blend)`` with ``blend = sum(w * steps * r2)`` as an exact integer.

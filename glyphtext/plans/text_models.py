@@ -20,6 +20,7 @@ from glyphtext.operators import metrics as ME
 from glyphtext.operators import splits as SP
 from glyphtext.operators import text_models as TM
 from glyphtext.operators.ranking import scaled_ranks
+from glyphtext.operators.weight_search import blend_search
 from glyphtext.plans.review_text import (BASELINE_WORDS, BINARY_WORDS, CHAR_TFIDF, CHAR_TFIDF_220K, WORD_TFIDF,
                                          WORD_TFIDF_180K, VocabPreset, load_current, presence_long, tfidf_long)
 from glyphtext.session import path_exists, run_dir
@@ -363,7 +364,7 @@ def oof_text_blend_table(spark: SparkSession, root: str, work_dir: str | None =
     scores = out_of_fold(spark, docs, work_dir, OOF_MODELS).drop("seed").persist()
     labels = _labelled_rows(docs)
     oof = scores.where(F.col("role") == "labeled").join(labels, "review_id")
-    best = EN.blend_search(oof.select("model", "review_id", "score", "label"), OOF_MODELS, "review_id").collect()[0]
+    best = blend_search(oof.select("model", "review_id", "score", "label"), OOF_MODELS, "review_id").collect()[0]
     weights = {m: best[f"w_{m}"] for m in OOF_MODELS}
     per_model = ME.roc_auc(oof, ["model"], "score", "label").collect()
     fold_check = EN.fold_blend_auc(oof.select("model", "fold", "review_id", "score", "label"), FOLD_CHECK_BLEND,
@@ -418,7 +419,7 @@ def holdout_searched_text_blend_table(spark: SparkSession, root: str, work_dir:
     scores = spark.read.parquet(f"{work_dir}/scores").where(F.col("model").isin(HOLDOUT_MODELS)).persist()
 
     held = scores.where(F.col("role") == "labeled").join(split.select("review_id", "label"), "review_id")
-    best = EN.blend_search(held.select("model", "review_id", "score", "label"), HOLDOUT_MODELS, "review_id").collect()[0]
+    best = blend_search(held.select("model", "review_id", "score", "label"), HOLDOUT_MODELS, "review_id").collect()[0]
     weights = {m: best[f"w_{m}"] for m in HOLDOUT_MODELS}
     per_model = ME.roc_auc(held, ["model"], "score", "label").collect()
     metrics = [(f"holdout_auc_{r['model']}", r["auc"]) for r in sorted(per_model, key=lambda r: r["model"])]
@@ -451,8 +452,8 @@ def multiseed_oof_text_blend_table(spark: SparkSession, root: str, work_dir: str
     scores = out_of_fold(spark, docs, work_dir, MULTISEED_MODELS, MULTISEED_SEEDS, 5).persist()
     labels = _labelled_rows(docs)
     oof = scores.where(F.col("role") == "labeled").join(labels, "review_id")
-    per_seed = EN.blend_search(oof.select("seed", "model", "review_id", "score", "label"), MULTISEED_MODELS,
-                               "review_id", group_cols=["seed"]).collect()
+    per_seed = blend_search(oof.select("seed", "model", "review_id", "score", "label"), MULTISEED_MODELS,
+                            "review_id", group_cols=["seed"]).collect()
     seed_w = {r["seed"]: {m: r[f"w_{m}"] for m in MULTISEED_MODELS} for r in per_seed}
     inner = spark.createDataFrame([(s, m, float(w)) for s, ws in seed_w.items() for m, w in ws.items()],
                                   "seed int, model string, weight double")
@@ -462,7 +463,7 @@ def multiseed_oof_text_blend_table(spark: SparkSession, root: str, work_dir: str
                    .select(F.col("seed").cast("string").alias("model"), "review_id", "score")
                    .join(labels, "review_id"))
     seed_names = [str(s) for s in MULTISEED_SEEDS]
-    outer = EN.blend_search(seed_blends, seed_names, "review_id").collect()[0]
+    outer = blend_search(seed_blends, seed_names, "review_id").collect()[0]
     outer_w = {int(s): outer[f"w_{s}"] for s in seed_names}
 
     metrics = [("search_method_staged", 1.0), ("oof_auc_blend", outer["auc"])]

@@ -15,6 +15,7 @@ from glyphtext.operators import splits as SP
 from glyphtext.operators import training_logs as TL
 from glyphtext.operators.image_stats import pixel_stats
 from glyphtext.operators.warp import affine_numpy
+from glyphtext.operators.weight_search import blend_search
 
 X = "It's <b>GREAT</b>!<br />10/10 &amp; café"
 
@@ -65,7 +66,7 @@ def test_ranks_auc_and_blend_search(spark):
     assert math.isclose(ME.roc_auc(scores, ["model"]).first()["auc"], 0.875)
     a, b = [1, 3, 2, 4], [3, 1, 4, 2]
     rows = [("a", i, float(a[i]), [0, 0, 1, 1][i]) for i in range(4)] + [("b", i, float(b[i]), [0, 0, 1, 1][i]) for i in range(4)]
-    best = EN.blend_search(spark.createDataFrame(rows, "model string, id int, score double, label int"), ["a", "b"], "id").first()
+    best = blend_search(spark.createDataFrame(rows, "model string, id int, score double, label int"), ["a", "b"], "id").first()
     assert (best["w_a"], best["w_b"], best["auc"], best["candidates"]) == (0.3, 0.7, 1.0, 21)
 
 
