@@ -62,7 +62,8 @@ def score_canvas(arrivals: DataFrame, model: DM.DigitModel) -> DataFrame:
     """
     ready = CV.prepared(arrivals).checkpoint()
     _, px01 = CV.auto_invert(F.col("pixels"))
-    std_px = IM.standardize(px01, model.mean, model.std)
+    # A filter on the results may run the network before the status is looked at, so rows without a picture need one too.
+    std_px = F.coalesce(IM.standardize(px01, model.mean, model.std), F.array_repeat(F.lit(0.0), DM.SIDE * DM.SIDE))
     scored = model.score_standardised(ready.where(F.col("status") == "scored")
                                       .select("upload_id", "status", std_px.alias("std_pixels")))
     results = scored.select(
@@ -75,9 +76,9 @@ def score_canvas(arrivals: DataFrame, model: DM.DigitModel) -> DataFrame:
 
 
 def score_canvas_batch_table(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Score every canvas upload with a saved digit model (fitted on ``root``'s digits when none is given)."""
+    """Score every canvas upload with a saved digit model (by default the base network of ``root``'s digits, fitted only if no job has yet)."""
     if model_dir is None:
-        model_dir, _ = DMP.fit_and_save(spark, root, "base")
+        model_dir = DMP.stored_network(spark, root)
     return score_canvas(_arrivals(spark, root), DM.DigitModel.load(spark, model_dir))
 
 
@@ -95,6 +96,6 @@ def recognition_history(arrivals: DataFrame, scored: DataFrame) -> DataFrame:
 def recognition_history_table(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """The recognised digits of every drawing session in the order drawn, by a saved digit model or one fitted first."""
     if model_dir is None:
-        model_dir, _ = DMP.fit_and_save(spark, root, "base")
+        model_dir = DMP.stored_network(spark, root)
     arrivals = _arrivals(spark, root)
     return recognition_history(arrivals, score_canvas(arrivals, DM.DigitModel.load(spark, model_dir)))

@@ -2,9 +2,9 @@
 test-time-augmented inference.
 
 Jobs that need a model take ``model_dir``: a saved model to load. Without one they
-fit a model on the clean labelled images under ``root`` first, save it under the
-shared folder and score with the reloaded copy, so scoring always applies the
-saved mean and std.
+take the network that an earlier job fitted on the clean labelled images under
+``root``, and fit it only if there is none. They always score with the reloaded
+copy, so scoring applies the saved mean and std.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from glyphtext.operators import digit_model as DM
 from glyphtext.operators import splits as SP
+from glyphtext.plans.model_store import digit_networks, fingerprint
 from glyphtext.session import run_dir
 from glyphtext.sources import digits as D
 
@@ -53,10 +54,14 @@ def fit_and_save(spark: SparkSession, root: str, preset: str = "base", holdout:
     return model_dir, history
 
 
+def stored_network(spark: SparkSession, root: str, preset: str = "base") -> str:
+    """Folder of the preset's network for the labelled images under ``root``; it is trained only if no earlier job has."""
+    images = fingerprint(D.load_clean_train(spark, root))
+    return digit_networks(spark).get(f"preset_{preset}", PRESETS[preset], [images], lambda path: fit_and_save(spark, root, preset, model_dir=path)[0])[0]
+
+
 def _model(spark: SparkSession, root: str, model_dir: str | None, preset: str = "base") -> DM.DigitModel:
-    if model_dir is None:
-        model_dir, _ = fit_and_save(spark, root, preset)
-    return DM.DigitModel.load(spark, model_dir)
+    return DM.DigitModel.load(spark, model_dir or stored_network(spark, root, preset))
 
 
 def image_classifier_table(spark: SparkSession, root: str, preset: str = "base", holdout: bool = True) -> DataFrame:
@@ -75,7 +80,7 @@ def model_roundtrip_table(spark: SparkSession, root: str, model_dir: str | None
 def batch_inference_table(spark: SparkSession, root: str, model_dirs: dict[str, str] | None = None) -> DataFrame:
     """``(model, image_id, probs)`` for every saved model and test image, one view."""
     if model_dirs is None:
-        model_dirs = {name: fit_and_save(spark, root, name)[0] for name in PRESETS}
+        model_dirs = {name: stored_network(spark, root, name) for name in PRESETS}
     test = D.load_scorable_test(spark, root).cache()
     parts = []
     for name, path in model_dirs.items():

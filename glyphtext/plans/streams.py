@@ -32,9 +32,9 @@ def score_canvas_stream_table(spark: SparkSession, root: str, table_dir: str | N
     """Status, label, confidence and top classes of every canvas upload, scored as the uploads arrive.
 
     Uses the saved digit model at ``model_dir``; when none is given, the base
-    model is fitted on ``root``'s labelled digits first, as the batch job does.
+    network of ``root``'s labelled digits, as the batch job does.
     """
     table_dir = table_dir or run_dir(spark, "score_canvas_stream")
     if model_dir is None:
-        model_dir, _ = DMP.fit_and_save(spark, root, "base")
+        model_dir = DMP.stored_network(spark, root)
     return score_canvas_stream(spark, _source(root, "canvas_uploads"), table_dir, model_dir)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glyphtext.operators import digit_model as DM
+from glyphtext.plans import canvas_jobs, digit_models
 from glyphtext.plans import digit_blend as DB
 from glyphtext.plans import digit_training as DT
 from glyphtext.plans.model_store import ModelStore, fingerprint
@@ -44,6 +45,14 @@ def test_second_run_trains_nothing(spark, root, tmp_path, monkeypatch):
     assert blend == labels(DB.blend_members(spark, test, dict(reversed(own.items())), {"base_2": 3, "base_1": 7}))
 
 
+def test_scoring_jobs_share_one_network(spark, root, monkeypatch):
+    monkeypatch.setitem(digit_models.PRESETS, "base", replace(SMALL, seed=11))
+    first = digit_models.model_roundtrip_table(spark, root).orderBy("image_id").collect()
+    monkeypatch.setattr(DM, "train", None)
+    assert digit_models.model_roundtrip_table(spark, root).orderBy("image_id").collect() == first
+    assert canvas_jobs.score_canvas_batch_table(spark, root).where("status = 'scored' and label is null").count() == 0
+
+
 def test_bad_weights_and_names(spark, root, tmp_path):
     for weights in ({}, {"full": 0}, {"full": 1, "base_1": -1}):
         with pytest.raises(ValueError, match="weights"):
