@@ -12,25 +12,33 @@ summed loss, with a free (unpenalised) intercept.
   of models fitted together (the fold models of out-of-fold scoring), run a
   batched full-batch L-BFGS: every objective evaluation is one Spark job in
   which each task sums the loss and gradient of its rows for every member
-  model with numpy and emits the nonzero gradient entries; a shuffle on
-  ``(member, weight index)`` adds them up. Only the weight vectors, bounded by
-  members times vocabulary size, live on the driver.
-
-Scoring stays in the JVM: feature rows join the weight table (bounded by the
-vocabulary, so it is broadcast) and sum per document; a document without any
-vocabulary term scores the intercept alone.
+  model with numpy; a shuffle on slices of the vectors adds them up. A document
+  is stored once, with the members that train on it. Only the weight vectors,
+  bounded by members times vocabulary size, live on the driver.
+
+A single model scores long features in the JVM: they join the weight table
+(bounded by the vocabulary, so it is broadcast) and sum per document. Sets of
+models score packed documents. A document without any vocabulary term scores
+the intercept alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+
+# Numbers in one shuffled part of a summed vector: 32 KB.
+SLICE = 4096
 
 
 # ---- training rows ----------------------------------------------------------------------
@@ -123,56 +131,109 @@ def _loss_and_slope(kind: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     raise ValueError(f"unknown loss {kind!r}")
 
 
-def _member_gradients(rows: DataFrame, kind: str, size: int,
-                      params: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray]]:
-    """Summed loss and gradient in ``(w..., b)`` of every member in ``params``: one Spark job for all.
+class _Batch:
+    """An Arrow batch of training rows as flat numpy arrays, without a step per row."""
+
+    def __init__(self, batch: pa.RecordBatch, member_col: str):
+        self.rows = batch.num_rows
+        lengths = batch.column("idx").value_lengths().to_numpy(zero_copy_only=False)
+        self.row = np.repeat(np.arange(self.rows), lengths)
+        self.term = batch.column("idx").flatten().to_numpy()
+        self.value = batch.column("val").flatten().to_numpy()
+        self._member = batch.column(member_col).flatten().to_numpy()
+        self._member_row = np.repeat(np.arange(self.rows), batch.column(member_col).value_lengths().to_numpy(zero_copy_only=False))
+
+    def of(self, member: int) -> np.ndarray:
+        """Which rows belong to ``member``."""
+        own = np.zeros(self.rows, dtype=bool)
+        own[self._member_row[self._member == member]] = True
+        return own
+
+    def margins(self, point: np.ndarray) -> np.ndarray:
+        """``w x + b`` of every row; the intercept is the last entry of ``point``."""
+        return np.bincount(self.row, weights=point[self.term] * self.value, minlength=self.rows) + point[-1]
+
+    def spread(self, per_row: np.ndarray, size: int) -> np.ndarray:
+        """Sum of ``per_row`` times the row's values, per term."""
+        return np.bincount(self.term, weights=per_row[self.row] * self.value, minlength=size)
+
+
+def _summed(rows: DataFrame, length: int, members: list[int],
+            partial: Callable[[Iterator[pa.RecordBatch]], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """One vector of ``length`` per member, added up over all tasks; ``partial`` makes those of one task.
 
-    Each task sums its rows per member with numpy and emits only nonzero
-    gradient entries; a shuffle on ``(member, index)`` adds the tasks up.
+    Vectors are shuffled in slices, so many tasks share the adding. The parts of
+    a slice are added in the order of their tasks: equal input gives equal sums.
     """
-    sc = rows.sparkSession.sparkContext
-    bc = sc.broadcast(params)
+    def slices(batches):
+        task = TaskContext.get().partitionId()
+        for m, vector in partial(batches).items():
+            for at in range(0, length, SLICE):
+                piece = vector[at:at + SLICE]
+                if piece.any():
+                    yield pa.RecordBatch.from_pydict({"member": pa.array([m], pa.int32()), "at": pa.array([at], pa.int32()),
+                                                      "task": pa.array([task], pa.int32()), "part": [piece.tobytes()]})
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for m, at, part in zip(*(batch.column(c).to_pylist() for c in ("member", "at", "part"))):
+                piece = np.frombuffer(part)
+                sums[m, at] = sums[m, at] + piece if (m, at) in sums else piece
+        for (m, at), total in sums.items():
+            yield pa.RecordBatch.from_pydict({"member": pa.array([m], pa.int32()), "at": pa.array([at], pa.int32()),
+                                              "part": [total.tobytes()]})
+
+    added = (rows.mapInArrow(slices, "member int, at int, task int, part binary").repartition("member", "at")
+             .sortWithinPartitions("task").mapInArrow(add, "member int, at int, part binary"))
+    out = {m: np.zeros(length) for m in members}
+    for r in added.collect():
+        out[r["member"]][r["at"]:r["at"] + SLICE] = np.frombuffer(r["part"])
+    return out
+
+
+def _member_gradients(rows: DataFrame, kind: str, size: int,
+                      params: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray]]:
+    """Summed loss and gradient in ``(w..., b)`` of every member in ``params``: one Spark job for all."""
+    bc = rows.sparkSession.sparkContext.broadcast(params)
 
     def partial(batches):
-        ps = bc.value
-        grads = {m: np.zeros(size + 1) for m in ps}
-        totals = {m: 0.0 for m in ps}
-        for pdf in batches:
-            for m, sub in pdf.groupby("member", sort=False):
-                if m not in ps:
-                    continue
-                w, b = ps[m][:size], ps[m][size]
-                lengths = sub["idx"].map(len).to_numpy()
-                y = sub["y"].to_numpy(dtype=np.float64)
-                rows_of = np.repeat(np.arange(len(sub)), lengths)
-                if lengths.sum():
-                    fi = np.concatenate([np.asarray(a, dtype=np.int64) for a in sub["idx"]])
-                    fv = np.concatenate([np.asarray(a, dtype=np.float64) for a in sub["val"]])
-                else:
-                    fi, fv = np.zeros(0, np.int64), np.zeros(0)
-                f = np.bincount(rows_of, weights=w[fi] * fv, minlength=len(sub)) + b
-                loss, slope = _loss_and_slope(kind, y * f)
-                coef = slope * y
-                totals[m] += float(loss.sum())
-                grads[m][:size] += np.bincount(fi, weights=coef[rows_of] * fv, minlength=size)
-                grads[m][size] += float(coef.sum())
-        for m, g in grads.items():
-            nz = np.flatnonzero(g)
-            yield pd.DataFrame({"member": np.full(len(nz) + 1, m, dtype="int32"),
-                                "k": np.append(nz, -1).astype("int32"), "g": np.append(g[nz], totals[m])})
-
-    summed = (rows.mapInPandas(partial, "member int, k int, g double")
-              .groupBy("member", "k").agg(F.sum("g").alias("g")).toPandas())
+        sums = {m: np.zeros(size + 2) for m in bc.value}  # term gradients, intercept gradient, loss
+        for arrow in batches:
+            batch = _Batch(arrow, "member")
+            y = arrow.column("y").to_numpy()
+            for m, point in bc.value.items():
+                own = batch.of(m)
+                if own.any():
+                    loss, slope = _loss_and_slope(kind, y * batch.margins(point))
+                    pull = np.where(own, slope * y, 0.0)
+                    sums[m][:size] += batch.spread(pull, size)
+                    sums[m][size:] += pull.sum(), loss[own].sum()
+        return sums
+
+    sums = _summed(rows, size + 2, list(params), partial)
     bc.unpersist()
-    out = {}
-    for m in params:
-        part = summed[summed["member"] == m]
-        grad = np.zeros(size + 1)
-        inner = part[part["k"] >= 0]
-        grad[inner["k"].to_numpy()] = inner["g"].to_numpy()
-        loss = float(part.loc[part["k"] < 0, "g"].sum())
-        out[m] = (loss, grad)
-    return out
+    return {m: (float(v[-1]), v[:-1]) for m, v in sums.items()}
+
+
+def member_log_ratios(rows: DataFrame, size: int, members: list[int], label_col: str = "label",
+                      member_col: str = "member") -> dict[int, np.ndarray]:
+    """``log((pos + 1) / (neg + 1))`` of every term, counted over each member's own rows; 0 where no row has the term."""
+    def partial(batches):
+        counts = {m: np.zeros(2 * size) for m in members}
+        for arrow in batches:
+            batch = _Batch(arrow, "member")
+            positive = arrow.column("positive").to_numpy(zero_copy_only=False)
+            for m in members:
+                own = batch.of(m)
+                counts[m][:size] += batch.spread((own & positive).astype(float), size)
+                counts[m][size:] += batch.spread((own & ~positive).astype(float), size)
+        return counts
+
+    present = F.transform("val", lambda v: F.lit(1.0)).alias("val")
+    counts = _summed(rows.select(F.col(member_col).alias("member"), "idx", present, (F.col(label_col) == 1).alias("positive")),
+                     2 * size, members, partial)
+    return {m: np.log((v[:size] + 1.0) / (v[size:] + 1.0)) for m, v in counts.items()}
 
 
 @dataclass
@@ -210,23 +271,30 @@ def _direction(st: _Search) -> tuple[np.ndarray, float]:
 
 def fit_members(rows: DataFrame, size: int, kind: str, c: dict[int, float], label_col: str = "label",
                 member_col: str = "member", max_rounds: int = 200, rel_tol: float = 1e-6,
-                memory: int = 10) -> dict[int, LinearModel]:
+                memory: int = 10, scales: dict[int, np.ndarray] | None = None) -> dict[int, LinearModel]:
     """Fit one linear model per member: ``0.5 |w|^2 + C_m * sum loss(y f(x))`` over the member's rows.
 
-    ``rows`` hold ``member``, ``idx``, ``val`` and a 0/1 label (y = -1/+1); a
-    row belongs to every member it is repeated under. All members advance in
+    ``rows`` hold ``member``, ``idx``, ``val`` and a 0/1 label (y = -1/+1).
+    ``member`` is an array of all members that train on the row, so that a
+    document is stored once, or a single member. All members advance in
     lockstep, so each objective evaluation is one pass over the data for all
     of them. A member stops when its objective changes by less than
     ``rel_tol`` relative between rounds, or after ``max_rounds`` rounds.
+    ``scales`` multiplies the values of each term by a factor per member; the
+    fitted weights contain it and apply to the values as stored.
     """
-    train = rows.select(F.col(member_col).cast("int").alias("member"), "idx", "val",
+    member = F.col(member_col)
+    if not isinstance(rows.schema[member_col].dataType, ArrayType):
+        member = F.array(member)
+    train = rows.select(member.cast("array<int>").alias("member"), "idx", "val",
                         F.when(F.col(label_col) == 1, 1.0).otherwise(-1.0).alias("y")).persist()
     penalised = np.ones(size + 1)
     penalised[size] = 0.0
+    factors = {m: np.append(scales[m], 1.0) if scales else np.ones(size + 1) for m in c}
 
     def evaluate(points: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray]]:
-        res = _member_gradients(train, kind, size, points)
-        return {m: (0.5 * float(np.dot(penalised * p, p)) + c[m] * res[m][0], penalised * p + c[m] * res[m][1])
+        res = _member_gradients(train, kind, size, {m: factors[m] * p for m, p in points.items()})
+        return {m: (0.5 * float(np.dot(penalised * p, p)) + c[m] * res[m][0], penalised * p + c[m] * factors[m] * res[m][1])
                 for m, p in points.items()}
 
     start = evaluate({m: np.zeros(size + 1) for m in c})
@@ -262,7 +330,7 @@ def fit_members(rows: DataFrame, size: int, kind: str, c: dict[int, float], labe
             st.done = change < rel_tol or st.rounds >= max_rounds
     train.unpersist()
     link = "logistic" if kind == "logistic" else "margin"
-    return {m: LinearModel(st.params[:size].copy(), float(st.params[size]), link, st.rounds, float(st.value))
+    return {m: LinearModel(factors[m][:size] * st.params[:size], float(st.params[size]), link, st.rounds, float(st.value))
             for m, st in states.items()}
 
 
@@ -273,32 +341,26 @@ def fit_margin_loss(rows: DataFrame, size: int, kind: str, c: float, label_col:
                        max_rounds=max_rounds, rel_tol=rel_tol)[0]
 
 
-def score_members(models: dict[int, LinearModel], spark: SparkSession, targets: DataFrame,
-                  long_features: DataFrame, id_col: str = "review_id", index_col: str = "term_id",
-                  value_col: str = "weight", out_col: str = "score") -> DataFrame:
-    """``targets`` (``member``, id, ...) plus each member model's score of the row.
+def score_members(models: dict[int, LinearModel], rows: DataFrame, keep: list[str], member_col: str = "member") -> DataFrame:
+    """``member``, the columns ``keep`` and ``score``: one row for each model named in the row's ``member`` array.
 
-    ``long_features`` may carry a ``member`` column (features that differ per
-    member) or not (shared features). The weight table holds at most members
-    times vocabulary rows.
+    ``rows`` hold ``idx`` and ``val``. The weights, members times vocabulary, are broadcast.
     """
-    parts = []
-    for m, model in models.items():
-        nz = np.flatnonzero(model.weights)
-        parts.append(pd.DataFrame({"member": np.full(len(nz), m, dtype="int32"), "term_id": nz.astype("int32"),
-                                   "w": model.weights[nz]}))
-    weights = spark.createDataFrame(pd.concat(parts, ignore_index=True), "member int, term_id int, w double")
-    bias = spark.createDataFrame(pd.DataFrame({"member": np.array(list(models), dtype="int32"),
-                                               "_b": [models[m].intercept for m in models]}), "member int, _b double")
-    keys = ["member", id_col] if "member" in long_features.columns else [id_col]
-    feats = long_features.select(*keys, F.col(index_col).cast("int").alias("term_id"),
-                                 F.col(value_col).cast("double").alias("x"))
-    if "member" not in keys:
-        feats = feats.join(targets.select("member", id_col).distinct(), id_col)
-    dots = feats.join(weights, ["member", "term_id"]).groupBy("member", id_col).agg(
-        F.sum(F.col("x") * F.col("w")).alias("_dot"))
-    m = F.coalesce(F.col("_dot"), F.lit(0.0)) + F.col("_b")
-    link = next(iter(models.values())).link
-    value = 1.0 / (1.0 + F.exp(-m)) if link == "logistic" else m
-    return (targets.join(dots, ["member", id_col], "left").join(F.broadcast(bias), "member")
-            .withColumn(out_col, value).drop("_dot", "_b"))
+    bc = rows.sparkSession.sparkContext.broadcast({m: np.append(model.weights, model.intercept) for m, model in models.items()})
+    links = {m: model.link for m, model in models.items()}
+    types = rows.select(*keep).schema
+
+    def score(batches):
+        for arrow in batches:
+            batch = _Batch(arrow, "member")
+            for m, point in bc.value.items():
+                own = batch.of(m)
+                if own.any():
+                    margin = batch.margins(point)[own]
+                    value = 0.5 * (1.0 + np.tanh(0.5 * margin)) if links[m] == "logistic" else margin
+                    kept = [arrow.column(c).filter(pa.array(own)) for c in keep]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(value), m, dtype="int32")), *kept, pa.array(value)],
+                                                     ["member", *keep, "score"])
+
+    return rows.select(F.col(member_col).cast("array<int>").alias("member"), "idx", "val", *keep).mapInArrow(
+        score, StructType([StructField("member", IntegerType()), *types.fields, StructField("score", DoubleType())]))

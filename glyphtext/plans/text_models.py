@@ -236,23 +236,24 @@ def fixed_weight_text_blend_table(spark: SparkSession, root: str, work_dir: str
 
 # ---- out-of-fold scoring -----------------------------------------------------------------
 
-def _feature_tables(spark: SparkSession, docs: DataFrame, work_dir: str, families: list[str]) -> dict:
-    """Long feature tables of labelled and test reviews, landed once under ``work_dir``."""
-    scoring = docs.where(F.col("role").isin("labeled", "test"))
+def _document_rows(spark: SparkSession, docs: DataFrame, uses: DataFrame, work_dir: str, families: list[str]) -> dict:
+    """Per feature family, its vocabulary size and ``uses`` with each document's terms, landed once under ``work_dir``.
+
+    ``uses`` has one row per labelled or test review: ``review_id``, ``role``,
+    ``label``, and the member models that train on it (``fits``) and score it
+    (``asks``). Every model and fold reads the same stored document.
+    """
     out = {}
     for fam in families:
-        if fam in ("word", "char"):
-            preset = WORD_TFIDF if fam == "word" else CHAR_TFIDF
-            weights, vocab = tfidf_long(docs, preset)
-            weights = weights.join(scoring.select("review_id"), "review_id", "left_semi")
-            long_t = _landed(spark, weights.select("review_id", "term", "term_id", "weight"), f"{work_dir}/features/{fam}")
+        if fam == "presence":
+            entries, vocab = presence_long(docs)
         else:
-            present, vocab = presence_long(docs)
-            present = present.join(scoring.select("review_id"), "review_id", "left_semi")
-            long_t = _landed(spark, present.select("review_id", "term", "term_id", "present"), f"{work_dir}/features/presence")
-            vocab = _landed(spark, vocab.select("term", "term_id"), f"{work_dir}/features/presence_vocab")
+            entries, vocab = tfidf_long(docs, WORD_TFIDF if fam == "word" else CHAR_TFIDF)
+        value = "present" if fam == "presence" else "weight"
+        entries = entries.join(uses.select("review_id"), "review_id", "left_semi")
+        rows = _landed(spark, TM.sparse_rows(uses, entries, value_col=value), f"{work_dir}/features/{fam}_rows")
         size = _landed(spark, vocab.agg(F.count(F.lit(1)).cast("int").alias("size")), f"{work_dir}/features/{fam}_size")
-        out[fam] = (long_t, size.collect()[0]["size"], vocab)
+        out[fam] = (rows, size.collect()[0]["size"])
     return out
 
 
@@ -261,45 +262,25 @@ _MODEL_FIT = {"word_lr": ("logistic", WORD_LR_C), "char_lr": ("logistic", CHAR_L
               "word_svm": ("squared_hinge", WORD_SVM_C), "nbsvm": ("logistic", NBSVM_C)}
 
 
-def _each_member(members: DataFrame) -> F.Column:
-    """One output row per member id: the few fold models a shared row is repeated under."""
-    ids = sorted(r["member"] for r in members.select("member").collect())
-    return F.explode(F.array(*[F.lit(m).cast("int") for m in ids])).alias("member")
-
+def _fit_fold_members(model: str, feats: dict, members: list[int]) -> DataFrame:
+    """Fit the ``members`` of one ``model`` together on their training rows; score the rows that ask for them.
 
-def _member_nb_long(present: DataFrame, train: DataFrame, members: DataFrame) -> DataFrame:
-    """``(member, review_id, term_id, value)``: presence scaled by each member's own log ratios.
-
-    Ratios count only the member's training rows (``train``: member, review_id,
-    label); a term none of them contains has ratio 0 and no row.
+    The NB model's log ratios are counted per member on its training rows only.
     """
-    counts = present.join(train, "review_id").groupBy("member", "term_id").agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    ratios = counts.select("member", "term_id", F.log((F.col("pos") + 1.0) / (F.col("neg") + 1.0)).alias("value"))
-    spread = present.select("review_id", "term_id", _each_member(members))
-    return spread.join(ratios, ["member", "term_id"]).where(F.col("value") != 0)
+    kind, c = _MODEL_FIT[model]
+    rows, size = feats[_MODEL_FAMILY[model]]
+    train = rows.where(F.size("fits") > 0)
+    scales = TM.member_log_ratios(train, size, members, member_col="fits") if model == "nbsvm" else None
+    fitted = TM.fit_members(train, size, kind, {m: c for m in members}, member_col="fits", scales=scales)
+    return TM.score_members(fitted, rows, ["review_id", "role"], "asks")
 
 
-def _fit_fold_members(spark: SparkSession, model: str, feats: dict, train: DataFrame, targets: DataFrame,
-                      members: DataFrame) -> DataFrame:
-    """Fit one ``model`` per member on its training rows in one batched fit; score its targets."""
-    kind, c = _MODEL_FIT[model]
-    long_t, size, _ = feats[_MODEL_FAMILY[model]]
-    ids = [r["member"] for r in members.select("member").collect()]
-    if model == "nbsvm":
-        long_t = _member_nb_long(long_t, train, members).persist()
-        rows = TM.sparse_rows(train, long_t, ["member", "review_id"], value_col="value")
-        value_col = "value"
-    else:
-        per_doc = TM.sparse_rows(train.select("review_id").distinct(), long_t)
-        rows = train.join(per_doc, "review_id")
-        value_col = "weight"
-    fitted = TM.fit_members(rows, size, kind, {m: c for m in ids})
-    return TM.score_members(fitted, spark, targets, long_t, value_col=value_col)
+def _ids(members: list[int]) -> F.Column:
+    return F.lit(members).cast("array<int>") if members else F.array().cast("array<int>")
 
 
 def out_of_fold(spark: SparkSession, docs: DataFrame, work_dir: str, models: list[str], seeds: list[int] = (42,),
-                k: int = 5, feats: dict | None = None) -> DataFrame:
+                k: int = 5) -> DataFrame:
     """``(seed, model, fold, review_id, role, score)``, resumable per (seed, model, fold).
 
     All fold models of one model type (over every seed) are fitted together:
@@ -313,20 +294,20 @@ def out_of_fold(spark: SparkSession, docs: DataFrame, work_dir: str, models: lis
     for part in fold_parts[1:]:
         folds = folds.unionByName(part)
     folds = _landed(spark, folds, f"{work_dir}/folds")
-    feats = feats or _feature_tables(spark, docs, work_dir, sorted({_MODEL_FAMILY[m] for m in models}))
-    tests = _test_ids(docs)
+    # Member i * k + j is the model of the i-th seed that does not see fold j.
+    every = _ids(list(range(len(seeds) * k)))
+    member = (F.array_position(_ids(list(seeds)), F.col("seed")) - 1) * k + F.col("fold")
+    labelled = folds.groupBy("review_id").agg(F.first("label").alias("label"), F.collect_set(member.cast("int")).alias("asks"))
+    uses = labelled.select("review_id", F.lit("labeled").alias("role"), "label", F.array_except(every, "asks").alias("fits"), "asks").unionByName(
+        _test_ids(docs).select("review_id", F.lit("test").alias("role"), F.lit(None).cast("int").alias("label"),
+                               _ids([]).alias("fits"), every.alias("asks")))
+    feats = _document_rows(spark, docs, uses, work_dir, sorted({_MODEL_FAMILY[m] for m in models}))
     for model in models:
         todo = [(i * k + fold, seed, fold) for i, seed in enumerate(seeds) for fold in range(k)
                 if _read_or_none(spark, f"{work_dir}/scores/seed={seed}/model={model}/fold={fold}") is None]
         if not todo:
             continue
-        members = spark.createDataFrame(todo, "member int, seed int, held int")
-        train = (folds.join(F.broadcast(members), "seed").where(F.col("fold") != F.col("held"))
-                 .select("member", "review_id", "label"))
-        held = (folds.join(F.broadcast(members), "seed").where(F.col("fold") == F.col("held"))
-                .select("member", "review_id", F.lit("labeled").alias("role")))
-        targets = held.unionByName(tests.select(_each_member(members), "review_id", F.lit("test").alias("role")))
-        scored = _fit_fold_members(spark, model, feats, train, targets, members).persist()
+        scored = _fit_fold_members(model, feats, [m for m, _, _ in todo]).persist()
         for member, seed, fold in todo:
             (scored.where(F.col("member") == member).select("review_id", "role", "score")
              .write.mode("overwrite").parquet(f"{work_dir}/scores/seed={seed}/model={model}/fold={fold}"))
@@ -404,17 +385,17 @@ def holdout_searched_text_blend_table(spark: SparkSession, root: str, work_dir:
     lab = _labelled_rows(docs)
     split = _landed(spark, SP.stratified_holdout(lab, "label", "review_id", 0.2, 42)
                     .select("review_id", "label", "split"), f"{work_dir}/split")
-    feats = _feature_tables(spark, docs, work_dir, sorted({_MODEL_FAMILY[m] for m in HOLDOUT_MODELS}))
-    members = spark.createDataFrame([(0,), (1,)], "member int")
-    train = (split.where(F.col("split") == "train").select(F.lit(0).alias("member"), "review_id", "label")
-             .unionByName(split.select(F.lit(1).alias("member"), "review_id", "label")))
-    targets = (split.where(F.col("split") == "valid").select(F.lit(0).alias("member"), "review_id",
-                                                             F.lit("labeled").alias("role"))
-               .unionByName(_test_ids(docs).select(F.lit(1).alias("member"), "review_id", F.lit("test").alias("role"))))
+    # Member 0 trains without the holdout and scores it; member 1 trains on all labelled reviews and scores the test set.
+    held = F.col("split") == "valid"
+    uses = split.select("review_id", F.lit("labeled").alias("role"), "label", F.when(held, _ids([1])).otherwise(_ids([0, 1])).alias("fits"),
+                        F.when(held, _ids([0])).otherwise(_ids([])).alias("asks")).unionByName(
+        _test_ids(docs).select("review_id", F.lit("test").alias("role"), F.lit(None).cast("int").alias("label"),
+                               _ids([]).alias("fits"), _ids([1]).alias("asks")))
+    feats = _document_rows(spark, docs, uses, work_dir, sorted({_MODEL_FAMILY[m] for m in HOLDOUT_MODELS}))
     for model in HOLDOUT_MODELS:
         path = f"{work_dir}/scores/model={model}"
         if _read_or_none(spark, path) is None:
-            scored = _fit_fold_members(spark, model, feats, train, targets, members)
+            scored = _fit_fold_members(model, feats, [0, 1])
             scored.select("review_id", "role", "score").write.mode("overwrite").parquet(path)
     scores = spark.read.parquet(f"{work_dir}/scores").where(F.col("model").isin(HOLDOUT_MODELS)).persist()
 

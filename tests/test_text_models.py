@@ -95,6 +95,25 @@ def test_batched_members_match_separate_fits(rows):
     assert not np.allclose(batched[0].weights, batched[1].weights, atol=1e-3)
 
 
+def test_a_row_stored_once_serves_all_members_with_their_own_term_factors(spark, rows):
+    # Member 0 trains on every row, member 1 on the first 40 documents; no row is repeated.
+    early = F.col("review_id").isin([d[0] for d in DOCS[:40]])
+    once = rows.withColumn("member", F.when(early, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    ratios = TM.member_log_ratios(once, SIZE, [0, 1])
+    for m, docs in {0: DOCS, 1: DOCS[:40]}.items():
+        seen = np.zeros((2, SIZE))
+        for _, idx, _, label in docs:
+            seen[label, idx] += 1
+        assert np.allclose(ratios[m], np.log((seen[1] + 1) / (seen[0] + 1)))
+    fitted = TM.fit_members(once, SIZE, "logistic", {0: 4.0, 1: 4.0}, rel_tol=1e-12, max_rounds=300, scales=ratios)
+    for m, part in {0: rows, 1: rows.where(early)}.items():
+        factors = F.lit(ratios[m].tolist())
+        scaled = part.withColumn("val", F.zip_with("idx", "val", lambda i, v: v * F.get(factors, i)))
+        alone = TM.fit_margin_loss(scaled, SIZE, "logistic", 4.0, rel_tol=1e-12, max_rounds=300)
+        assert np.allclose(fitted[m].weights, alone.weights * ratios[m], atol=1e-5)
+        assert fitted[m].objective == pytest.approx(alone.objective, rel=1e-9)
+
+
 def test_scores_ignore_partitioning_and_empty_documents_score_the_intercept(spark, rows, long_features):
     model = TM.fit_margin_loss(rows, SIZE, "logistic", 4.0, rel_tol=1e-12, max_rounds=300)
     ids = rows.select("review_id")
@@ -110,8 +129,8 @@ def test_scores_ignore_partitioning_and_empty_documents_score_the_intercept(spar
 def test_member_scores_equal_single_model_scores(spark, rows, long_features):
     model = TM.fit_margin_loss(rows, SIZE, "squared_hinge", 0.5)
     single = {r["review_id"]: r["score"] for r in model.score(spark, rows.select("review_id"), long_features).collect()}
-    targets = rows.select(F.lit(3).alias("member"), "review_id")
-    multi = {r["review_id"]: r["score"] for r in TM.score_members({3: model}, spark, targets, long_features).collect()}
+    targets = rows.withColumn("member", F.array(F.lit(3)))
+    multi = {r["review_id"]: r["score"] for r in TM.score_members({3: model}, targets, ["review_id"]).collect()}
     assert multi.keys() == single.keys()
     assert all(multi[k] == pytest.approx(single[k], abs=1e-12) for k in single)
 
