@@ -78,13 +78,17 @@ def experiment_summary(records: DataFrame, runs: DataFrame) -> DataFrame:
         "min_val_loss", F.col("fin.train_acc").alias("final_train_acc"))
 
 
-def fold_summary(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per (model, fold) of fold runs the best validation accuracy, and per model the mean over folds (fold -1)."""
+def best_of_runs(records: DataFrame) -> DataFrame:
+    """``(run_id, best_val_acc, best_epoch)`` of each run's finetune stage or, lacking that, its train stage."""
     best = best_epochs(records.where(F.col("stage").isin("train", "finetune")))
     pref = F.when(F.col("stage") == "finetune", 2).otherwise(1)
-    best = best.groupBy("run_id").agg(F.max(F.struct(pref.alias("p"), "best_val_acc", "best_epoch")).alias("s")).select(
+    return best.groupBy("run_id").agg(F.max(F.struct(pref.alias("p"), "best_val_acc", "best_epoch")).alias("s")).select(
         "run_id", F.col("s.best_val_acc").alias("best_val_acc"), F.col("s.best_epoch").alias("best_epoch"))
-    joined = runs.where(F.col("fold").isNotNull()).select("run_id", "model", "fold").join(best, "run_id")
+
+
+def fold_summary(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per (model, fold) of fold runs the best validation accuracy, and per model the mean over folds (fold -1)."""
+    joined = runs.where(F.col("fold").isNotNull()).select("run_id", "model", "fold").join(best_of_runs(records), "run_id")
     per = joined.groupBy("model", "fold").agg(
         F.count(F.lit(1)).alias("runs"), F.max("best_val_acc").alias("best_val_acc"),
         F.min_by("best_epoch", F.struct(-F.col("best_val_acc"), F.col("run_id"))).alias("best_epoch"),
@@ -92,3 +96,29 @@ def fold_summary(records: DataFrame, runs: DataFrame) -> DataFrame:
     mean = per.groupBy("model").agg(F.lit(-1).alias("fold"), F.sum("runs").alias("runs"), F.avg("best_val_acc").alias("best_val_acc"),
                                     F.lit(None).cast("int").alias("best_epoch"))
     return per.unionByName(mean)
+
+
+SETTINGS = ["optimizer", "lr", "batch_size", "augment", "early_stopping"]
+
+
+def setting_effects(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each setting of the digit runs does to accuracy and convergence while all else is equal.
+
+    A match is a model with fixed other settings (null equals null) that has runs
+    with both values. ``acc`` and ``epoch`` average the runs with ``value`` within
+    each match, then over matches, so a combination that ran often weighs no more
+    than one that ran once; ``other_acc`` and ``other_epoch`` do so for
+    ``other_value``. Each pair of values appears both ways. Runs without a
+    validation accuracy are left out; learning rates are told apart to 18 decimals.
+    """
+    plain_rate = F.regexp_replace(F.col("lr").cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    text = {c: (plain_rate if c == "lr" else F.col(c).cast("string")).alias(c) for c in SETTINGS}
+    digits = runs.where(F.col("task") == "digits").select("run_id", "model", *text.values()).join(best_of_runs(records), "run_id")
+    each = F.array(*[F.struct(F.lit(c).alias("setting"), F.col(c).alias("value"),
+                              F.array("model", *[o for o in SETTINGS if o != c]).alias("rest")) for c in SETTINGS])
+    means = (digits.select("best_val_acc", "best_epoch", F.inline(each)).where(F.col("value").isNotNull())
+             .groupBy("setting", "rest", "value").agg(F.avg("best_val_acc").alias("acc"), F.avg("best_epoch").alias("epoch")))
+    others = means.select("setting", "rest", *[F.col(c).alias(f"other_{c}") for c in ("value", "acc", "epoch")])
+    return means.join(others, ["setting", "rest"]).where(F.col("value") != F.col("other_value")).groupBy(
+        "setting", "value", "other_value").agg(F.count(F.lit(1)).alias("matches"), *[
+            F.avg(c).alias(c) for c in ("acc", "other_acc", "epoch", "other_epoch")])

@@ -37,3 +37,8 @@ def experiment_summary_table(spark: SparkSession, root: str) -> DataFrame:
 
 def fold_summary_table(spark: SparkSession, root: str) -> DataFrame:
     return TL.fold_summary(_records(spark, root), read_table(spark, root, "train_runs"))
+
+
+def training_setting_effects_table(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and best epoch of digit runs that differ in one setting only, per pair of its values."""
+    return TL.setting_effects(_records(spark, root), read_table(spark, root, "train_runs"))
