@@ -73,6 +73,20 @@ def test_blank_threshold(spark, ink, blank):
     assert (row.dark, row.total, row.blank) == (ink, 420 * 420, blank)
 
 
+def test_decoded_pictures_leave_a_task_in_small_batches():
+    import pyarrow as pa
+    white = _url(np.full((1000, 1000), 255, dtype=np.uint8), colour=0)
+    urls = [white] * 10 + ["junk", None]
+    ids = [f"u{k}" for k in range(len(urls))]
+    batches = list(CV._decode(iter([pa.RecordBatch.from_pydict({"upload_id": ids, "data_url": urls})])))
+    assert max(len(b.column("grey").flatten()) for b in batches) <= CV.PIXELS_PER_BATCH
+    rows = pa.Table.from_batches(batches).drop_columns("grey").to_pydict()
+    assert rows["upload_id"] == ids
+    assert rows["status"] == ["readable"] * 10 + ["unreadable", "empty"]
+    assert rows["height"] == rows["width"] == [1000] * 10 + [None] * 2
+    assert sum(b.column("grey").null_count for b in batches) == 2
+
+
 def test_auto_invert_at_and_above_half(spark):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([("half", [0, 255]), ("light", [0, 255, 255]), ("dark", [0, 0, 255])],
