@@ -1,4 +1,4 @@
-"""Term counts made inside each document."""
+"""Term counts made inside each document, and the plans that keep long tables of terms from being sorted."""
 
 from pyspark.sql import functions as F
 
@@ -28,3 +28,12 @@ def test_terms_are_counted_without_grouping_them(spark):
     docs = spark.createDataFrame([("a", "It was good, good")], "review_id string, review string")
     for preset in (R.WORD_TFIDF, R.CHAR_TFIDF):
         assert "Aggregate" not in _plan(R.preset_counts(docs, preset))
+
+
+def test_labels_meet_terms_without_sorting_them(spark):
+    present = spark.range(100).select(F.col("id").alias("doc"), F.lit("good").alias("term"), F.lit(0).alias("term_id"))
+    labels = spark.range(100).select(F.col("id").alias("doc"), (F.col("id") % 4 == 0).cast("int").alias("sentiment"))
+    vocab = spark.createDataFrame([("good", 0)], "term string, term_id int")
+    ratios = FE.nb_log_ratio(present, labels, vocab, "doc", max_terms=10)
+    assert "ShuffledHashJoin" in _plan(ratios) and "SortMergeJoin" not in _plan(ratios)
+    assert [(r.pos, r.neg) for r in ratios.collect()] == [(25, 75)]
