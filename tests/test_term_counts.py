@@ -1,10 +1,13 @@
-"""Term counts made inside each document, and the plans that keep long tables of terms from being sorted."""
+"""Term counts made inside each document, and the plans that keep long tables of terms from being sorted or parsed again."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
 from glyphtext.functions import text as T
 from glyphtext.operators import features as FE
 from glyphtext.plans import review_text as R
+from glyphtext.sources.reviews import REVIEW_SCHEMA
 
 TEXTS = [("a", "to be or not to be a é😀"), ("b", ""), ("c", None), ("d", "  x  x ")]
 
@@ -37,3 +40,12 @@ def test_labels_meet_terms_without_sorting_them(spark):
     ratios = FE.nb_log_ratio(present, labels, vocab, "doc", max_terms=10)
     assert "ShuffledHashJoin" in _plan(ratios) and "SortMergeJoin" not in _plan(ratios)
     assert [(r.pos, r.neg) for r in ratios.collect()] == [(25, 75)]
+
+
+def test_frequent_terms_find_the_tokens_of_a_review_once(spark, tmp_path):
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(f"r{k}", k, "test", None, "very good film", now, now) for k in range(3)],
+                          REVIEW_SCHEMA).write.parquet(str(tmp_path / "reviews.parquet"))
+    found = R.approx_document_frequency_table(spark, str(tmp_path))
+    assert _plan(found).count(T.WORD_TOKEN_RE) == 1
+    assert _rows(found) == [(t, 3) for t in ("film", "good", "good film", "very", "very good")]
