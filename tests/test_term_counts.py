@@ -49,3 +49,26 @@ def test_frequent_terms_find_the_tokens_of_a_review_once(spark, tmp_path):
     found = R.approx_document_frequency_table(spark, str(tmp_path))
     assert _plan(found).count(T.WORD_TOKEN_RE) == 1
     assert _rows(found) == [(t, 3) for t in ("film", "good", "good film", "very", "very good")]
+
+
+def test_terms_are_weighed_inside_their_review(spark):
+    docs = spark.createDataFrame([("a", "good good film"), ("b", "good film"), ("c", None), ("d", "a film so good, so odd")], "review_id string, review string")
+    preset = R.VocabPreset("word", 2, None, 10)
+    weights, vocab = R.tfidf_long(docs, preset)
+    assert "Exchange" not in _plan(weights) and "Window" not in _plan(weights)
+    want = FE.tfidf(R.preset_counts(docs, preset), vocab, "review_id")
+    near = lambda df: [(*r[:3], round(r[3], 12)) for r in _rows(df)]
+    assert near(weights) == near(want) and {r.term for r in vocab.collect()} == {"film", "good", "good film"}
+    present, _ = R.presence_long(docs, preset=preset)
+    assert "Exchange" not in _plan(present) and _rows(present) == [(*r[:3], 1) for r in near(want)]
+
+
+def test_log_ratios_need_no_join_with_reviews(spark, tmp_path):
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("r0", "labeled", 1), ("r1", "labeled", 1), ("r2", "labeled", 0), ("r3", "labeled", None), ("r4", "test", None), ("r5", "unlabeled", 0)]
+    spark.createDataFrame([(i, 1, role, label, "good film", now, now) for i, role, label in rows],
+                          REVIEW_SCHEMA).write.parquet(str(tmp_path / "reviews.parquet"))
+    assert {(r.term, r.pos, r.neg) for r in R.nb_log_ratio_table(spark, str(tmp_path)).collect()} == {(t, 2, 1) for t in ("film", "good", "good film")}
+    found = R.nb_features_table(spark, str(tmp_path))
+    assert "ShuffledHashJoin" not in _plan(found) and "SortMergeJoin" not in _plan(found)
+    assert {r.review_id for r in found.collect()} == {"r0", "r1", "r2", "r3", "r4"}
