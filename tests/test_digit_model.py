@@ -5,6 +5,9 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from glyphtext.functions import images as IM
 from glyphtext.operators import digit_model as DM
 from glyphtext.operators.image_stats import pixel_stats
 from glyphtext.plans import digit_models as DMP
@@ -164,3 +167,13 @@ def test_canvas_stream_replay_of_uncommitted_batch_lands_once(spark, fitted, odd
     assert after.upload_id.is_unique
     assert list(after.upload_id) == list(before.upload_id) and list(after.status) == list(before.status)
     assert len([d for d in os.listdir(os.path.join(table, "rows")) if d.startswith("batch=")]) == len(files)
+
+
+def test_images_moved_together_equal_the_pixel_by_pixel_rule(spark):
+    images = spark.range(3).select("id", F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: (k * 7 + F.col("id")).cast("smallint")).alias("p"))
+    moves = [(0, 0), (1, 0), (-1, 2), (0, -3), (5, 0)]
+    rows = images.join(spark.createDataFrame(moves, "dx int, dy int"))
+    want = IM.standardize(IM.scale01(IM.shift(F.col("p"), 4, 4, F.col("dx"), F.col("dy"), F.lit(9.0))), 0.2, 0.5)
+    got = IM.shift_standardized(F.col("p"), 4, F.col("dx"), F.col("dy"), 9.0, 0.2, 0.5)
+    both = rows.select(want.alias("want"), got.alias("got")).collect()
+    assert len(both) == 15 and all(r.want == r.got for r in both)
