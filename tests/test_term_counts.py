@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from glyphtext.functions import text as T
 from glyphtext.operators import features as FE
+from glyphtext.operators import text_models as TM
 from glyphtext.plans import review_text as R
 from glyphtext.sources.reviews import REVIEW_SCHEMA
 
@@ -72,3 +73,11 @@ def test_log_ratios_need_no_join_with_reviews(spark, tmp_path):
     found = R.nb_features_table(spark, str(tmp_path))
     assert "ShuffledHashJoin" not in _plan(found) and "SortMergeJoin" not in _plan(found)
     assert {r.review_id for r in found.collect()} == {"r0", "r1", "r2", "r3", "r4"}
+
+
+def test_training_rows_are_made_without_shuffling_terms(spark):
+    docs = spark.createDataFrame([("a", "good good film", 1), ("b", "good film", 0), ("c", None, None)], "review_id string, review string, label int")
+    preset = R.VocabPreset("word", 2, None, 10)
+    rows, size = R.tfidf_rows(docs, preset, "label")
+    want = TM.sparse_rows(docs.select("review_id", "label"), R.tfidf_long(docs, preset)[0])
+    assert size == 3 and "Exchange" not in _plan(rows) and _rows(rows) == _rows(want)
