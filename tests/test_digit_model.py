@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from glyphtext.functions import images as IM
 from glyphtext.operators import digit_model as DM
 from glyphtext.operators.image_stats import pixel_stats
+from glyphtext.operators.warp import affine_numpy, affine_warp
 from glyphtext.plans import digit_models as DMP
 from glyphtext.sources import digits as D
 
@@ -177,3 +179,20 @@ def test_images_moved_together_equal_the_pixel_by_pixel_rule(spark):
     got = IM.shift_standardized(F.col("p"), 4, F.col("dx"), F.col("dy"), 9.0, 0.2, 0.5)
     both = rows.select(want.alias("want"), got.alias("got")).collect()
     assert len(both) == 15 and all(r.want == r.got for r in both)
+
+
+def test_images_are_warped_in_bounded_steps():
+    class OneBatch:
+        """A table whose rows arrive together in this process."""
+        schema, columns = None, ["px", "ang", "scl", "tx", "ty"]
+
+        def mapInArrow(self, run, schema):
+            return list(run([batch]))
+
+    count, draw = 2 * IM.IMAGES_PER_STEP + 5, np.random.default_rng(1)
+    px, how = draw.random((count, 16)), draw.uniform(0.1, 1.1, (4, count))
+    images = pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * 16, pa.int32()), pa.array(px.ravel()))
+    batch = pa.RecordBatch.from_arrays([images, *map(pa.array, how)], OneBatch.columns)
+    out = affine_warp(OneBatch(), 4, 4)
+    assert [b.num_rows for b in out] == [IM.IMAGES_PER_STEP, IM.IMAGES_PER_STEP, 5]
+    assert np.array_equal(np.concatenate([b.column("px").flatten() for b in out]).reshape(count, 16), affine_numpy(px, 4, 4, *how))
