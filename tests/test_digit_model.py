@@ -196,3 +196,32 @@ def test_images_are_warped_in_bounded_steps():
     out = affine_warp(OneBatch(), 4, 4)
     assert [b.num_rows for b in out] == [IM.IMAGES_PER_STEP, IM.IMAGES_PER_STEP, 5]
     assert np.array_equal(np.concatenate([b.column("px").flatten() for b in out]).reshape(count, 16), affine_numpy(px, 4, 4, *how))
+
+
+def test_parts_of_a_split_do_not_compute_the_images_again(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def told(label):
+        read.add(1)
+        return label
+
+    images = spark.range(40).select(F.col("id").alias("image_id"), told(F.col("id") % 10).alias("label"),
+                                    F.array_repeat((F.col("id") % 10 * 20).cast("smallint"), 784).alias("pixels"))
+    parts = DMP.holdout_split(images, 0.1, 7)
+    before = read.value
+    assert sum(len(part.select("image_id", "label").collect()) for part in parts) == 40
+    assert read.value == before
+
+
+def test_noise_equals_the_pixel_by_pixel_rule_and_spares_images_without_sigma(spark):
+    def rule(level, place):
+        u1, u2 = (IM.hashed_uniform(F.lit(5), F.col("id"), F.lit(f"noise:{part}"), place) for part in "ab")
+        return F.least(F.greatest(level + 0.3 * F.sqrt(-2.0 * F.log(u1)) * F.cos(2 * np.pi * u2), F.lit(0.0)), F.lit(1.0))
+
+    px = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda k: k / 63.0)
+    rows = spark.range(6).select("id", px.alias("px")).select(
+        "id", "px", F.transform("px", rule).alias("expected"),
+        IM.gaussian(F.col("px"), F.when(F.col("id") % 2 == 0, 0.3), 5, F.col("id"), "noise").alias("noisy")).collect()
+    for r in rows:
+        assert np.allclose(r.noisy, r.expected, atol=1e-12) if r.id % 2 == 0 else r.noisy == r.px
