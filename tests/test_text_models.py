@@ -1,6 +1,7 @@
 """Linear text models: optima against a brute-force solver, batching, partitioning and fold laws."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,16 @@ def test_member_scores_equal_single_model_scores(spark, rows, long_features):
     assert all(multi[k] == pytest.approx(single[k], abs=1e-12) for k in single)
 
 
+def test_margins_and_sums_with_empty_documents_everywhere():
+    documents = [[], [(0, 2.0), (3, 1.0)], [], [], [(3, 4.0)], []]
+    batch = pa.RecordBatch.from_pydict({"idx": pa.array([[t for t, _ in d] for d in documents], pa.list_(pa.int32())),
+                                        "val": pa.array([[v for _, v in d] for d in documents], pa.list_(pa.float64())),
+                                        "member": pa.array([[0]] * 6, pa.list_(pa.int32()))})
+    rows = TM._Batch(batch, "member")
+    assert rows.margins(np.array([1.0, 0.0, 0.0, 10.0, 0.5])).tolist() == [0.5, 12.5, 0.5, 0.5, 40.5, 0.5]
+    assert rows.spread(np.arange(6.0), 4).tolist() == [2.0, 0.0, 0.0, 17.0]
+
+
 # Reviews made up for the test: two small word pools, so every word clears the minimum document frequency.
 POS = ["bright", "lovely", "superb", "charming", "moving", "great"]
 NEG = ["dull", "boring", "awful", "clumsy", "flat", "weak"]
