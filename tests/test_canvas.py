@@ -156,3 +156,13 @@ def test_canvas_jobs_on_odd_tables(spark, odd):
     grey = C.grayscale_table(spark, odd).toPandas()
     assert len(grey) == (tri.status == "readable").sum()
     assert all(len(g) == h * w for g, h, w in zip(grey.grey, grey.height, grey.width))
+
+
+def test_uploads_are_dealt_to_tasks_by_number(spark, odd, monkeypatch):
+    from glyphtext.operators import canvas
+    from glyphtext.plans import canvas_jobs
+    monkeypatch.setattr(canvas, "UPLOADS_PER_TASK", 5)
+    uploads = spark.read.parquet(f"{odd}/canvas_uploads.parquet")
+    arrivals = canvas_jobs._arrivals(spark, odd)
+    assert arrivals.rdd.getNumPartitions() == 1 + uploads.count() // 5
+    assert arrivals.count() == uploads.select("upload_id").distinct().count()
