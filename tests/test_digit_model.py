@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glyphtext.functions import images as IM
+from glyphtext.functions.packing import as_bytes, from_bytes
 from glyphtext.operators import digit_model as DM
 from glyphtext.operators.image_stats import pixel_stats
 from glyphtext.operators.warp import affine_numpy, affine_warp
@@ -225,3 +226,37 @@ def test_noise_equals_the_pixel_by_pixel_rule_and_spares_images_without_sigma(sp
         IM.gaussian(F.col("px"), F.when(F.col("id") % 2 == 0, 0.3), 5, F.col("id"), "noise").alias("noisy")).collect()
     for r in rows:
         assert np.allclose(r.noisy, r.expected, atol=1e-12) if r.id % 2 == 0 else r.noisy == r.px
+
+
+def test_network_slopes_equal_differences():
+    draw, layers = np.random.default_rng(3), [12, 5, 4, 3]
+    x, label = draw.normal(size=(7, 12)), draw.integers(0, 3, 7)
+    params = draw.normal(0, 0.5, sum((n + 1) * m for n, m in zip(layers, layers[1:])))
+    _, slope = DM.loss_and_slope(params, layers, x, label)
+    for at in range(len(params)):
+        step = np.zeros(len(params))
+        step[at] = 1e-5
+        change = DM.loss_and_slope(params + step, layers, x, label)[0] - DM.loss_and_slope(params - step, layers, x, label)[0]
+        assert slope[at] == pytest.approx(change / 2e-5, abs=1e-6)
+
+
+def test_training_measures_like_the_saved_network(spark, fitted):
+    _, model, history, _, train_part = fitted
+    assert [r.val_acc for r in DMP.history_rows(spark, history).collect()] == [h["val_acc"] for h in history]
+    layers = list(model.network.getLayers())
+    rows = train_part.limit(50).select(F.col("label").cast("int").alias("label"), "pixels",
+                                       IM.standardize(IM.scale01(F.col("pixels")), model.mean, model.std).alias("std_pixels")).cache()
+    loss, accuracy = DM.measured(model.network.weights.toArray(), layers, DM._held(rows.drop("pixels")))
+    scored = model.score(rows.drop("std_pixels")).select("label", "probs").collect()
+    assert loss == pytest.approx(-np.mean([np.log(r.probs[r.label]) for r in scored]), rel=1e-4)
+    assert accuracy == pytest.approx(np.mean([int(np.argmax(r.probs)) == r.label for r in scored]))
+
+
+def test_numbers_come_back_from_bytes(spark):
+    rows = [(0, [1, 2, 3]), (1, []), (2, None), (3, [4])]
+    told = spark.createDataFrame(rows, "id int, n array<int>").coalesce(1).select("id", as_bytes(F.col("n"), "float32").alias("n")).toArrow()
+    for part in (told, told.slice(1, 3)):
+        column = part.column("n").combine_chunks()
+        values, sizes = from_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column, "float32")
+        want = [n or [] for i, n in rows if i in part.column("id").to_pylist()]
+        assert values.tolist() == sum(want, []) and sizes.tolist() == [len(n) for n in want]
